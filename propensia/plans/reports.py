@@ -287,3 +287,51 @@ WHERE account_id IS NOT NULL AND customer_id IS NOT NULL AND age IS NOT NULL AND
   AND available_gb IS NOT NULL AND gross_mrc IS NOT NULL AND smartphone_brand IS NOT NULL
   AND has_done_upselling IS NOT NULL
 """
+
+
+def _long(df: DataFrame, section: str, tbl, item, metrics: list[str]) -> DataFrame:
+    """Rows of one report as (section, tbl, item, metric, value) long form."""
+    tbl_col = F.col(tbl) if tbl in df.columns else F.lit(tbl)
+    item_col = F.lit(None).cast("string") if item is None else (F.col(item) if isinstance(item, str) else item)
+    entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return df.select(
+        F.lit(section).alias("section"), tbl_col.cast("string").alias("tbl"), item_col.cast("string").alias("item"), F.inline(entries)
+    )
+
+
+def exploration_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes, nulls, statistics, balance, distinct counts, duplicates, coverage and correlations in one table.
+
+    Text results (a column's type, a distinct value) are carried in ``item``
+    with a null ``value``; every number of every source report appears once.
+    """
+    profiled = {t: _raw(spark, root, t) for t in ("contracts", "account_usage", "interactions")}
+    profile = P.table_profile(profiled)
+    parts = [
+        _long(profile, "table_profile", "tbl", "column_name", ["position", "row_count", "column_count", "null_count"]),
+        profile.select(
+            F.lit("table_profile").alias("section"),
+            "tbl",
+            F.concat_ws("=", "column_name", "data_type").alias("item"),
+            F.lit("data_type").alias("metric"),
+            F.lit(None).cast("double").alias("value"),
+        ),
+        _long(describe_columns(spark, root), "describe_columns", "tbl", "column_name",
+              ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        _long(class_balance(spark, root), "class_balance", "contracts", None,
+              ["positives", "negatives", "positive_rate", "neg_pos_ratio"]),
+        _long(distinct_counts(spark, root), "distinct_counts", "tbl", "column_name", ["distinct", "nulls"]),
+        _long(duplicate_keys(spark, root), "duplicate_keys", "tbl", "key_columns", ["extra_key_rows", "extra_exact_rows"]),
+        distinct_values(spark, root).select(
+            F.lit("distinct_values").alias("section"), "tbl", F.col("value").alias("item"),
+            F.col("column_name").alias("metric"), F.lit(None).cast("double").alias("value"),
+        ),
+        _long(
+            key_coverage(spark, root).withColumn(
+                "tbl", F.when(F.col("pair") == "accounts", F.lit("contracts/account_usage")).otherwise(F.lit("contracts/interactions"))
+            ),
+            "key_coverage", "tbl", "pair", ["left_only", "right_only", "both"],
+        ),
+        _long(target_correlations(spark, root), "target_correlations", "contracts", "column_name", ["corr", "rank"]),
+    ]
+    return _union(parts)
