@@ -23,7 +23,7 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
     return {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def test_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
+def holdout_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
     """Per-class test sizes: ceil(fraction * n) shared by largest remainder.
 
     A tie in the remainders goes to the positive class (label 1), then to the
@@ -51,7 +51,7 @@ def stratified_split(
     df: DataFrame, key: str = "account_id", label: str = "has_done_upselling", test_fraction: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-class test quotas."""
-    quotas = test_quotas(class_counts(df, label), test_fraction)
+    quotas = holdout_quotas(class_counts(df, label), test_fraction)
     ranked = stratified_ranks(df, key, label, seed, "split")
     quota = F.lit(0)
     for c, q in quotas.items():

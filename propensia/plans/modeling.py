@@ -22,11 +22,13 @@ from pyspark.sql import types as T
 
 from propensia.ml import models as ML
 from propensia.ml import tuning as TU
+from propensia.functions.hashing import uniform_sql
 from propensia.ml.scaling import fit_scaling, scaled_name, scaling_transformer
 from propensia.operators import features as FE
 from propensia.operators.metrics import ranking_metrics
+from propensia.operators import stratify as ST
 from propensia.operators.stratify import class_weights as class_weight_table
-from propensia.operators.stratify import stratified_folds, stratified_split
+from propensia.operators.stratify import stratified_split
 from propensia.plans import features as feature_jobs
 from propensia.plans import store
 from propensia.sources import tables
@@ -66,6 +68,64 @@ def _features() -> list[str]:
     return FE.feature_columns()
 
 
+# --- splits ------------------------------------------------------------------------------
+
+
+def stratified_contract_split(spark: SparkSession, root: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Exact-size stratified train/test assignment of the contracts."""
+    contracts = tables.contracts(spark, root).select(KEY, LABEL)
+    return ST.stratified_split(contracts, KEY, LABEL, test_fraction, seed).select(KEY, LABEL, "split")
+
+
+def stratified_contract_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Seeded k-fold assignment of the contracts with an even class mix."""
+    contracts = tables.contracts(spark, root).select(KEY, LABEL)
+    return ST.stratified_folds(contracts, KEY, LABEL, k, seed).select(KEY, LABEL, "fold")
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced and positive-ratio weights of the upsell classes."""
+    return ST.class_weights(tables.contracts(spark, root), LABEL)
+
+
+def _ranked_sql(salt: str) -> str:
+    return f"""
+WITH c AS (SELECT DISTINCT account_id, has_done_upselling FROM contracts),
+r AS (
+  SELECT account_id, has_done_upselling,
+         row_number() OVER (PARTITION BY has_done_upselling ORDER BY {uniform_sql(42, salt, "account_id")}, account_id) - 1 AS rk
+  FROM c
+)"""
+
+
+STRATIFIED_SPLIT_SQL = _ranked_sql("split") + """,
+n AS (SELECT count(*) AS n, CAST(ceil(count(*) * 2 / 10.0) AS BIGINT) AS t FROM c),
+k AS (SELECT has_done_upselling AS y, count(*) AS nc FROM c GROUP BY 1),
+q0 AS (SELECT y, (t * nc) // n AS fl, (t * nc) % n AS rem, t FROM k, n),
+q AS (
+  SELECT y, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, y DESC) <= max(t) OVER () - sum(fl) OVER ()
+                      THEN 1 ELSE 0 END AS quota
+  FROM q0
+)
+SELECT account_id, has_done_upselling, CASE WHEN rk < quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN q ON r.has_done_upselling = q.y
+"""
+
+STRATIFIED_FOLDS_SQL = _ranked_sql("fold") + """
+SELECT account_id, has_done_upselling, CAST(rk % 5 + 1 AS INTEGER) AS fold FROM r
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT DISTINCT account_id, has_done_upselling FROM contracts),
+k AS (SELECT count(*) AS n, count(*) FILTER (WHERE has_done_upselling = 0) AS n0,
+             count(*) FILTER (WHERE has_done_upselling = 1) AS n1 FROM c)
+SELECT 'balanced' AS mode, 0 AS label, n0 AS rows, CASE WHEN n0 > 0 THEN n / (2.0 * n0) END AS weight FROM k
+UNION ALL SELECT 'balanced', 1, n1, CASE WHEN n1 > 0 THEN n / (2.0 * n1) END FROM k
+UNION ALL SELECT 'pos_ratio', 0, n0, CASE WHEN n0 > 0 THEN 1.0 END FROM k
+UNION ALL SELECT 'pos_ratio', 1, n1, CASE WHEN n1 > 0 THEN n0 / n1 END FROM k
+"""
+
+
 # --- split and scale -----------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from propensia.plans import evaluation, features, ingest, reports, synthesis
+from propensia.plans import evaluation, features, ingest, modeling, reports, synthesis
 from tests.conftest import data_dir, rows_equal
 
 CASES = {
@@ -52,6 +52,9 @@ CASES = {
     "refresh_usage_window": (ingest.refresh_usage_window, ingest.INGEST_ACCOUNT_USAGE_SQL),
     "publish_latest_scores": (ingest.publish_latest_scores, ingest.PUBLISH_LATEST_SCORES_SQL),
     "plant_upsell_label": (synthesis.plant_upsell_label, synthesis.PLANT_UPSELL_LABEL_SQL),
+    "stratified_split": (modeling.stratified_contract_split, modeling.STRATIFIED_SPLIT_SQL),
+    "stratified_folds": (modeling.stratified_contract_folds, modeling.STRATIFIED_FOLDS_SQL),
+    "class_weights": (modeling.class_weights, modeling.CLASS_WEIGHTS_SQL),
 }
 
 
