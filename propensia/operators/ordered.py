@@ -11,15 +11,14 @@ one task.  The helpers here split each group into order-preserving buckets:
 3. the running window then runs inside each (group, bucket) and adds the
    bucket's offset.
 
-Bucket edges for arbitrary values are approximate quantiles collected once
-(a bounded list) and applied with ``Bucketizer``'s binary search in the JVM.
+Bucket edges for arbitrary values are approximate quantiles (a bounded list)
+computed by a scalar subquery of the same plan.
 Values that are already uniform on [0, 1) (keyed hashes) are bucketed by
 ``floor(u * buckets)``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,18 +29,17 @@ DEFAULT_BUCKETS = 256
 def quantile_buckets(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS, out: str = "_bucket") -> DataFrame:
     """Add an integer bucket column that increases with ``column``.
 
-    Edges are approximate quantiles of the column (at most ``buckets - 1``
-    distinct values are collected to the driver), so buckets hold similar
-    numbers of rows whatever the value distribution.
+    Edges are approximate quantiles of the column, computed by a scalar
+    subquery inside the same plan (so the input is not recomputed in a
+    separate job); a row's bucket is the number of edges at or below its
+    value, so buckets hold similar numbers of rows whatever the distribution.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, 10 * buckets).alias("e")).first()
-    edges = sorted({float(e) for e in (row["e"] or []) if e is not None})
-    splits = [float("-inf")] + edges + [float("inf")]
-    tmp = "_bucket_src"
-    withsrc = df.withColumn(tmp, F.col(column).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(withsrc)
-    return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
+    x = F.col(column).cast("double")
+    edges = df.select(F.percentile_approx(x, probs, 10 * buckets)).scalar()
+    with_edges = df.withColumn("_edges", edges)
+    bucket = F.aggregate("_edges", F.lit(0), lambda acc, e: acc + F.when(e <= x, F.lit(1)).otherwise(F.lit(0)))
+    return with_edges.withColumn(out, bucket.cast("int")).drop("_edges")
 
 
 def running_totals(
