@@ -235,3 +235,26 @@ SELECT g.bin, lo + (g.bin - 1) * (hi - lo) / 30 AS lo,
        CASE WHEN g.bin = 30 THEN hi ELSE lo + g.bin * (hi - lo) / 30 END AS hi, coalesce(n, 0) AS customers
 FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)) g CROSS JOIN st LEFT JOIN hc USING (bin)
 """
+
+
+def _feature_stats_sql() -> str:
+    rows = []
+    for f in FE.feature_columns():
+        x = f"CAST({f} AS DOUBLE)"
+        rows.append(
+            f"SELECT '{f}' AS feature, avg({x}) AS mean, stddev_samp({x}) AS std, count(*) FILTER (WHERE {f} IS NULL) AS missing, "
+            f"CASE WHEN var_samp({x}) > 0 AND var_samp(has_done_upselling) > 0 THEN corr({x}, has_done_upselling) END AS corr_with_label "
+            f"FROM mi"
+        )
+    return MODEL_INPUT_CTE + ", fs AS (\n" + "\nUNION ALL\n".join(rows) + "\n)\n"
+
+
+FEATURE_STATS_SQL = _feature_stats_sql() + "SELECT * FROM fs"
+
+TOP_CORRELATED_FEATURES_SQL = _feature_stats_sql() + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY abs(corr_with_label) DESC, feature) AS INTEGER) AS rank,
+         feature, corr_with_label, abs(corr_with_label) AS abs_corr
+  FROM fs WHERE corr_with_label IS NOT NULL
+) WHERE rank <= 15
+"""

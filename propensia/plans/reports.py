@@ -335,3 +335,60 @@ def exploration_summary(spark: SparkSession, root: str) -> DataFrame:
         _long(target_correlations(spark, root), "target_correlations", "contracts", "column_name", ["corr", "rank"]),
     ]
     return _union(parts)
+
+
+def _describe_sql() -> str:
+    parts = []
+    for t, cols in NUMERIC_COLUMNS.items():
+        for c in cols:
+            x = f"CAST({c} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{t}' AS tbl, '{c}' AS column_name, count({x}) AS count, avg({x}) AS mean, "
+                f"stddev_samp({x}) AS std, min({x}) AS min, quantile_cont({x}, 0.25) AS p25, "
+                f"quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _value_counts_sql() -> str:
+    parts = []
+    for t, cols in CATEGORICAL_COLUMNS.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{t}' AS tbl, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS count, "
+                f"count(*) / sum(count(*)) OVER () AS share FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicate_keys_sql() -> str:
+    parts = []
+    for t, keys in DUPLICATE_KEYS:
+        k = ", ".join(keys)
+        parts.append(
+            f"SELECT '{t}' AS tbl, '{','.join(keys)}' AS key_columns, "
+            f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS extra_key_rows, "
+            f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_exact_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _correlation_sql(columns: list[str], source: str = "c") -> str:
+    def guarded(a: str, b: str) -> str:
+        va = f"var_samp(CASE WHEN {b} IS NOT NULL THEN CAST({a} AS DOUBLE) END)"
+        vb = f"var_samp(CASE WHEN {a} IS NOT NULL THEN CAST({b} AS DOUBLE) END)"
+        return f"CASE WHEN {va} > 0 AND {vb} > 0 THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END"
+
+    parts = [
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, {guarded(a, b)} AS corr, "
+        f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_used FROM {source}"
+        for a in columns
+        for b in columns
+    ]
+    return "WITH c AS (SELECT DISTINCT * FROM contracts)\n" + "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql()
+VALUE_COUNTS_SQL = _value_counts_sql()
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
+CORRELATION_MATRIX_SQL = _correlation_sql(CONTRACT_NUMERIC)

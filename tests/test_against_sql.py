@@ -22,6 +22,12 @@ CASES = {
     "usage_box_stats": (reports.usage_box_stats, reports.USAGE_BOX_STATS_SQL),
     "target_correlations": (reports.target_correlations, reports.TARGET_CORRELATIONS_SQL),
     "drop_incomplete": (reports.drop_incomplete, reports.DROP_INCOMPLETE_SQL),
+    "describe_columns": (reports.describe_columns, reports.DESCRIBE_COLUMNS_SQL),
+    "value_counts": (reports.value_counts, reports.VALUE_COUNTS_SQL),
+    "duplicate_keys": (reports.duplicate_keys, reports.DUPLICATE_KEYS_SQL),
+    "correlation_matrix": (reports.correlation_matrix, reports.CORRELATION_MATRIX_SQL),
+    "feature_stats": (features.feature_stats, features.FEATURE_STATS_SQL),
+    "top_correlated_features": (features.top_correlated_features, features.TOP_CORRELATED_FEATURES_SQL),
     "threshold_counts": (evaluation.threshold_counts, evaluation.THRESHOLD_COUNTS_SQL),
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     "precision_recall_f1": (evaluation.precision_recall_f1, evaluation.PRECISION_RECALL_F1_SQL),
