@@ -392,3 +392,22 @@ DESCRIBE_COLUMNS_SQL = _describe_sql()
 VALUE_COUNTS_SQL = _value_counts_sql()
 DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
 CORRELATION_MATRIX_SQL = _correlation_sql(CONTRACT_NUMERIC)
+
+
+def _table_profile_sql() -> str:
+    from propensia.sources.schemas import DECLARED
+
+    parts = []
+    for t in FEEDS:
+        fields = DECLARED[t].fields
+        for i, f in enumerate(fields):
+            parts.append(
+                f"SELECT '{t}' AS tbl, '{f.name}' AS column_name, {i + 1} AS position, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, {len(fields)} AS column_count, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Declared types are checked against the files when the tables are read.
+TABLE_PROFILE_SQL = _table_profile_sql()

@@ -24,9 +24,13 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def delay_days(billing_month: Column, loaded_at: Column) -> Column:
-    """Days (with fractions) from the start of the month after ``billing_month`` to ``loaded_at``."""
-    month_end = F.add_months(billing_month, 1).cast("timestamp")
-    return (F.unix_micros(loaded_at) - F.unix_micros(month_end)) / F.lit(float(MICROS_PER_DAY))
+    """Days (with fractions) from the start (UTC) of the month after ``billing_month`` to ``loaded_at``.
+
+    Both ends are absolute instants, so the result does not depend on the
+    session time zone.
+    """
+    month_end = F.unix_date(F.add_months(billing_month, 1)).cast("long") * F.lit(MICROS_PER_DAY)
+    return (F.unix_micros(loaded_at) - month_end) / F.lit(float(MICROS_PER_DAY))
 
 
 def partials(records: DataFrame, grace_days: float = 7.0) -> DataFrame:

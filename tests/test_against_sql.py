@@ -22,6 +22,7 @@ CASES = {
     "usage_box_stats": (reports.usage_box_stats, reports.USAGE_BOX_STATS_SQL),
     "target_correlations": (reports.target_correlations, reports.TARGET_CORRELATIONS_SQL),
     "drop_incomplete": (reports.drop_incomplete, reports.DROP_INCOMPLETE_SQL),
+    "table_profile": (reports.table_profile, reports.TABLE_PROFILE_SQL),
     "describe_columns": (reports.describe_columns, reports.DESCRIBE_COLUMNS_SQL),
     "value_counts": (reports.value_counts, reports.VALUE_COUNTS_SQL),
     "duplicate_keys": (reports.duplicate_keys, reports.DUPLICATE_KEYS_SQL),
