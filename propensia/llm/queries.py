@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from propensia.llm import quality_rules, simhash, token_counts, token_files
+from propensia.llm import mixing, packing, quality_rules, simhash, substring_dedup, token_counts, token_files
+from propensia.llm.columns import words
 from propensia.llm.scratch import new_folder
 from propensia.plans.store import location
 
@@ -55,3 +56,23 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles and its group of near duplicates within 4 bits."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat 50-word passages of earlier ones, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = substring_dedup.drop_duplicate_passages(docs, window=50, counts="counts")
+    return cut.select("doc_id", "counts.n_words", "counts.n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    measured, parts = mixing.mix(_table(spark, folder, "documents"))
+    taken = parts.groupBy("doc_id").agg(F.sum("n").alias("taken"))
+    return measured.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2,048 tokens."""
+    pieces = packing.pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0)
+    return packing.pack(pieces.drop("ids"))
