@@ -139,14 +139,16 @@ def _plan(counts: dict[int, int], room: int, n_groups: int) -> tuple[int, list[t
 def pack(cut: DataFrame, room: int = 2048) -> DataFrame:
     """``cut`` (doc_id, piece, length and any others) with each piece's ``sequence_id`` and ``offset``."""
     spark = cut.sparkSession
-    ranked = stored(running_start(stored(cut, "pieces"), "length", F.lit(1), ["doc_id", "piece"], "rank"), "ranked-pieces")
+    cut = stored(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    ranked = stored(running_start(cut.select("row", "length"), "length", F.lit(1), ["row"], "rank"), "ranks")
     counts = {row["length"]: row["count"] for row in ranked.groupBy("length").count().collect()}  # at most ``room`` rows
     places = spark.createDataFrame(plan(counts, room), "size long, first long, n long, sequence long, offset long")
     here = (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("first") + F.col("n"))
     # The plan has a few places for each of at most ``room`` lengths.
-    return ranked.join(F.broadcast(places), here).select(
-        *cut.columns, (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
+    placed = ranked.join(F.broadcast(places), here).select(
+        "row", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
     )
+    return cut.join(placed, "row").drop("row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

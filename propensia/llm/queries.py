@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from propensia.llm import mixing, packing, quality_rules, simhash, substring_dedup, token_counts, token_files
+from propensia.llm import (
+    embedding_dedup,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    token_counts,
+    token_files,
+    warc,
+)
 from propensia.llm.columns import words
 from propensia.llm.scratch import new_folder
 from propensia.plans.store import location
@@ -76,3 +87,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document stands in training sequences of 2,048 tokens."""
     pieces = packing.pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0)
     return packing.pack(pieces.drop("ids"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near duplicates by cosine, its group, and whether it stands for the group."""
+    found = embedding_dedup.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records that are read back."""
+    return warc.read_archives(warc.write_archives(_table(spark, folder, "pages"), new_folder(spark, "web-archives")))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
