@@ -67,13 +67,13 @@ def ranking_metrics(scored: DataFrame, group: list[str] = GROUP) -> DataFrame:
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / F.lit(2.0))).alias("_auc_num"),
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
+        F.sum(F.col("pos") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap_num"),
     )
     return sums.select(
         *group,
         F.col("P"),
         F.col("N"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / F.col("P") / F.col("N")).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap_num") / F.col("P")).alias("average_precision"),
     )
 
@@ -210,10 +210,10 @@ def compare_models(metrics: DataFrame, auc_first: str = "logit", gap_first: str
     )
     t = te.join(tr, ["model", "model_version"], "left").withColumn("gap", F.col("_tr") - F.col("test_roc_auc"))
     auc_w = Window.orderBy(
-        F.col("test_roc_auc").desc(), (F.col("model") != F.lit(auc_first)).cast("int"), F.col("model"), F.col("model_version")
+        F.col("test_roc_auc").desc(), (F.col("model") != F.lit(auc_first)).cast("int"), F.col("model_version"), F.col("model")
     )
     gap_w = Window.orderBy(
-        F.col("gap").asc_nulls_last(), (F.col("model") != F.lit(gap_first)).cast("int"), F.col("model"), F.col("model_version")
+        F.col("gap").asc_nulls_last(), (F.col("model") != F.lit(gap_first)).cast("int"), F.col("model_version"), F.col("model")
     )
     ranked = t.withColumn("auc_rank", F.row_number().over(auc_w)).withColumn("gap_rank", F.row_number().over(gap_w))
     nxt = Window.orderBy("auc_rank")
@@ -427,5 +427,5 @@ def binned_roc_auc(scored: DataFrame, max_thresholds: int = 1000, fine_bins: int
     )
     return sums.select(
         *group,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P") * F.col("N"))).alias("roc_auc_approx"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / F.col("P") / F.col("N")).alias("roc_auc_approx"),
     )

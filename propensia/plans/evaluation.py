@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensia.operators import metrics as M
+from propensia.plans import store
 from propensia.sources import tables
 
 
@@ -54,7 +55,8 @@ def classification_report(spark: SparkSession, root: str, threshold: float = 0.5
 
 
 def evaluate_models(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    return M.evaluate(scored(spark, root), threshold)
+    """One metrics row per model, version and split, also stored as a table."""
+    return store.write_table(M.evaluate(scored(spark, root), threshold), store.location(spark, root, "model_metrics"))
 
 
 def overfit_check(spark: SparkSession, root: str, limit: float = 0.05) -> DataFrame:
@@ -62,7 +64,8 @@ def overfit_check(spark: SparkSession, root: str, limit: float = 0.05) -> DataFr
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    return M.compare_models(M.evaluate(scored(spark, root)))
+    """Model versions ranked by test ROC-AUC and by train-test gap, also stored as a table."""
+    return store.write_table(M.compare_models(M.evaluate(scored(spark, root))), store.location(spark, root, "model_comparison"))
 
 
 def leaderboard(spark: SparkSession, root: str, baseline_model: str = "logit", baseline_version: int = 1) -> DataFrame:
@@ -222,8 +225,8 @@ COMPARE_MODELS_SQL = SCORED_ROWS_SQL + """
   WHERE te.split = 'test' AND te.roc_auc IS NOT NULL
 ), r AS (
   SELECT *,
-    CAST(row_number() OVER (ORDER BY test_roc_auc DESC, (model <> 'logit'), model, model_version) AS INTEGER) AS auc_rank,
-    CAST(row_number() OVER (ORDER BY gap ASC NULLS LAST, (model <> 'gbt'), model, model_version) AS INTEGER) AS gap_rank
+    CAST(row_number() OVER (ORDER BY test_roc_auc DESC, (model <> 'logit'), model_version, model) AS INTEGER) AS auc_rank,
+    CAST(row_number() OVER (ORDER BY gap ASC NULLS LAST, (model <> 'gbt'), model_version, model) AS INTEGER) AS gap_rank
   FROM t
 )
 SELECT model, model_version, test_roc_auc, gap, auc_rank,

@@ -52,8 +52,8 @@ def stored_model_input(spark: SparkSession, root: str) -> DataFrame:
     """The written model input, built first when it is not stored yet."""
     path = store.location(spark, root, "model_input")
     try:
-        return spark.read.parquet(path)
-    except Exception:
+        return store.read_table(spark, path)
+    except FileNotFoundError:
         return write_model_input(spark, root)
 
 
