@@ -30,7 +30,7 @@ from propensia.llm.scratch import stored
 CONTEXTS = 256
 #: The most frequent words, whose probabilities are sent to every task; the rest is joined.
 COMMON = 4096
-DISCOUNT, STRENGTH = 0.8, 10.0
+STRENGTH = 10.0
 BURN_IN, SAMPLES = 2, 3
 END = 1
 
@@ -42,17 +42,17 @@ def tokens(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     return docs.select(F.col(key).alias("doc_id"), F.inline(F.filter(pairs, lambda p: p.word.isNotNull())))
 
 
-def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
     """Tables taken by each word's customers: ``base`` is its parent probability, ``tables`` the restaurant's total.
 
     Customers are seated one by one at first, then in groups of an eighth of those seated.
     """
     taken, seated = np.minimum(customers, 1).astype(float), 1
-    new = (STRENGTH + DISCOUNT * tables) * base
+    new = (STRENGTH + discount * tables) * base
     active = np.flatnonzero(customers > 1)
     while len(active):
         step = max(1, seated // 8)
-        chance = new[active] / (new[active] + seated - DISCOUNT * taken[active])
+        chance = new[active] / (new[active] + seated - discount * taken[active])
         taken[active] += draw.binomial(np.minimum(step, customers[active] - seated), chance)
         seated += step
         active = active[customers[active] > seated]
@@ -62,12 +62,15 @@ def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, draw: np.
 def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
     """Sample the seating of ``pairs`` (word, seats: context and n) over a vocabulary of ``n_words``.
 
-    Returns each word's averaged probability in the parent (``p``) and, in ``seats``, in the
+    The discounts follow from how many words occur once and twice.  Returns each word's averaged probability in the parent (``p``) and, in ``seats``, in the
     contexts where it occurs; and each restaurant's weight for its parent's probability.
     """
     floor = 1 / (n_words + 1)
     size = CONTEXTS + 1
-    spark = pairs.sparkSession
+    rare = pairs.select(F.inline("seats")).groupBy((F.col("context") > 0).alias("inner")).agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    discount = {r.inner: (r.once + 1) / (r.once + 2 * r.twice + 2) for r in rare.collect()}
+    root_discount, inner_discount = discount.get(False, 0.5), discount.get(True, 0.5)
+    discounts = np.array([root_discount] + [inner_discount] * CONTEXTS)
     totals = np.zeros((2, size))  # customers and tables of each restaurant
     history: list[np.ndarray] = []
 
@@ -79,11 +82,11 @@ def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
         draw, root, inner = np.random.default_rng([seed, batch.column("word")[0].as_py() & 0xFFFFFFFF]), np.full(rows, floor), context > 0
         for before in past:
             taken = np.where(inner, 0.0, n)
-            taken[inner] = _seat(n[inner], root[at[inner]], before[1][context[inner]], draw)
+            taken[inner] = _seat(n[inner], root[at[inner]], before[1][context[inner]], inner_discount, draw)
             customers = np.bincount(at, taken, rows).astype(np.int64)
-            tables = _seat(customers, np.full(rows, floor), np.full(rows, before[1][0]), draw)
+            tables = _seat(customers, np.full(rows, floor), np.full(rows, before[1][0]), root_discount, draw)
             everyone = max(before[0][0], 1.0)
-            root = (np.maximum(customers - DISCOUNT * tables, 0) + (STRENGTH + DISCOUNT * before[1][0]) * floor) / (STRENGTH + everyone)
+            root = (np.maximum(customers - root_discount * tables, 0) + (STRENGTH + root_discount * before[1][0]) * floor) / (STRENGTH + everyone)
             yield at, context, n, taken, customers, tables, root
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +116,7 @@ def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
             for i, (at, context, n, taken, _, _, root) in enumerate(sweep(batch, history[1:], 2)):
                 if i >= BURN_IN:
                     people, tables = history[i + 1]
-                    own = np.maximum(n - DISCOUNT * taken, 0) + (STRENGTH + DISCOUNT * tables[context]) * root[at]
+                    own = np.maximum(n - inner_discount * taken, 0) + (STRENGTH + inner_discount * tables[context]) * root[at]
                     p, q = p + root / SAMPLES, q + own / (STRENGTH + people[context]) / SAMPLES
             inner = context > 0
             ends = np.concatenate([[0], np.cumsum(np.bincount(at[inner], minlength=len(batch)))]).astype(np.int32)
@@ -122,7 +125,7 @@ def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
 
     model = stored(pairs.mapInArrow(predict, "word long, p double, seats array<struct<context:int,p:double>>"), "word-probabilities")
     late = history[BURN_IN + 1 :]
-    weights = np.mean([(STRENGTH + DISCOUNT * tables) / (STRENGTH + people) for people, tables in late], axis=0)
+    weights = np.mean([(STRENGTH + discounts * tables) / (STRENGTH + people) for people, tables in late], axis=0)
     return model, weights
 
 
