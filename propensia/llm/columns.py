@@ -23,11 +23,6 @@ def words(text: Column) -> Column:
     )
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def free_name(wanted: str, taken: list[str]) -> str:
     """``wanted``, with underscores added until no column in ``taken`` has that name."""
     used = {name.lower() for name in taken}

@@ -17,13 +17,13 @@ text has only that.  Words are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from propensia.llm.columns import lower_ascii, words
 from propensia.llm.scratch import stored
 
 #: Frequent words that have a restaurant of their own, numbered from 1; 0 is the parent.
@@ -33,13 +33,50 @@ COMMON = 4096
 STRENGTH = 10.0
 BURN_IN, SAMPLES = 2, 3
 END = 1
+#: Tokens that are counted at once.
+SLICE = 1_000_000
 
 
-def tokens(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc_id, word, before``: hashes of each token and the one before it, in which the text's begin counts as an end."""
-    hashes = F.array_append(F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w)), F.lit(END).cast("long"))
-    pairs = F.zip_with(hashes, F.concat(F.array(F.lit(END).cast("long")), hashes), lambda w, b: F.struct(w.alias("word"), b.alias("before")))
-    return docs.select(F.col(key).alias("doc_id"), F.inline(F.filter(pairs, lambda p: p.word.isNotNull())))
+def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with a column ``text``: the rows, the hashes of all their tokens, and each row's number of tokens."""
+    for batch in batches:
+        hashes, sizes, first = [], [], 0
+        for row, text in enumerate(batch.column("text"), 1):
+            found = (text.as_py() or b"").lower().split()
+            hashes += [np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)), np.array([END], np.uint64)]
+            sizes.append(len(found) + 1)
+            if row == len(batch) or sum(sizes) > SLICE:
+                yield batch.slice(first, row - first), np.concatenate(hashes).view(np.int64), np.array(sizes)
+                hashes, sizes, first = [], [], row
+
+
+class Common:
+    """The most frequent words, found by hash; the first ``CONTEXTS`` of them are contexts."""
+
+    def __init__(self, words: list[int]):
+        order = np.argsort(np.array(words, np.int64))
+        self.words = np.array(words, np.int64)[order]
+        self.context = np.append(np.where(order < CONTEXTS, order + 1, 0), 0).astype(np.int32)
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the tokens of whole texts, each one's place in ``words`` (-1: none) and the context it stands in."""
+        tokens = np.concatenate([[END], word])  # a text's begin counts as an end
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        at[self.words[at] != tokens] = -1
+        return at[1:], self.context[at[:-1]]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, word, _ in _parsed(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.unique(word, return_counts=True)], ["word", "n"])
+
+
+def _count_seats(common: Common, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, word, _ in _parsed(batches):
+        words, at = np.unique(word, return_inverse=True)
+        pair, n = np.unique(at * (CONTEXTS + 1) + common.find(word)[1], return_counts=True)
+        at, context = np.divmod(pair, CONTEXTS + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(context.astype(np.int32)), pa.array(n)], ["word", "context", "n"])
 
 
 def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -62,7 +99,8 @@ def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount:
 def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
     """Sample the seating of ``pairs`` (word, seats: context and n) over a vocabulary of ``n_words``.
 
-    The discounts follow from how many words occur once and twice.  Returns each word's averaged probability in the parent (``p``) and, in ``seats``, in the
+    The discounts follow from how many words occur once and twice.  Returns each word's
+    count (``c``) and averaged probability in the parent (``p``) and, in ``seats``, in the
     contexts where it occurs; and each restaurant's weight for its parent's probability.
     """
     floor = 1 / (n_words + 1)
@@ -121,9 +159,10 @@ def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
             inner = context > 0
             ends = np.concatenate([[0], np.cumsum(np.bincount(at[inner], minlength=len(batch)))]).astype(np.int32)
             seats = pa.StructArray.from_arrays([pa.array(context[inner]), pa.array(q[inner])], ["context", "p"])
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(p), pa.ListArray.from_arrays(ends, seats)], ["word", "p", "seats"])
+            c = np.bincount(at, n, len(batch)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(c), pa.array(p), pa.ListArray.from_arrays(ends, seats)], ["word", "c", "p", "seats"])
 
-    model = stored(pairs.mapInArrow(predict, "word long, p double, seats array<struct<context:int,p:double>>"), "word-probabilities")
+    model = stored(pairs.mapInArrow(predict, "word long, c long, p double, seats array<struct<context:int,p:double>>"), "word-probabilities")
     late = history[BURN_IN + 1 :]
     weights = np.mean([(STRENGTH + discounts * tables) / (STRENGTH + people) for people, tables in late], axis=0)
     return model, weights
@@ -132,46 +171,61 @@ def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
 def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Score every document with a model of those where ``training`` holds.
 
-    Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (log10, from smoothed word frequencies) and score (log10, from the model).
+    Returns a row for each row of ``docs``: doc_id, n_tokens, n_known (tokens seen in
+    training), train_tokens, base_score (log10, from smoothed word frequencies) and score
+    (log10, from the model).
     """
-    spark = docs.sparkSession
-    every, train = tokens(docs, text, key), tokens(docs.filter(training), text, key)
-    counts = stored(train.groupBy("word").agg(F.count("*").alias("c")), "word-counts")
+    content = F.col(text).cast("binary").alias("text")
+    train = docs.filter(training).select(content)
+    counts = stored(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     n_train, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = [row.word for row in counts.orderBy(F.desc("c"), "word").limit(COMMON).collect()]
-    contexts = spark.createDataFrame([(w, i + 1) for i, w in enumerate(common[:CONTEXTS])], "before long, context int")
+    common = Common([row.word for row in counts.orderBy(F.desc("c"), "word").limit(COMMON).collect()] or [END])
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(contexts), "before", "left").withColumn("context", F.coalesce("context", F.lit(0))).drop("before")
-
-    seats = placed(train).groupBy("word", "context").agg(F.count("*").alias("n"))
+    seats = train.mapInArrow(lambda b: _count_seats(common, b), "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
     pairs = stored(seats.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seats")), "seats")
     model, weights = fit(pairs, n_words)
     unseen, weights[0] = weights[0] / (n_words + 1), 1.0  # a word without customers, in the parent restaurant
-    known = model.join(counts, "word")
-    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.col("context") + 1)
-    own = F.get(F.filter("seats", lambda s: s.context == F.col("context")), F.lit(0)).p
     smooth = n_train + 0.5 * (n_words + 1)
 
-    def summed(rows: DataFrame) -> DataFrame:
-        p = F.coalesce(own, weight * F.coalesce("p", F.lit(float(unseen))))
-        return rows.groupBy("doc_id").agg(
-            F.count("*").alias("n_tokens"),
-            F.count("c").alias("n_known"),
-            F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.5) / smooth)).alias("base_score"),
-            F.sum(F.log10(p)).alias("score"),
-        )
-
-    names = spark.createDataFrame([(w,) for w in common], "word long")
-    near = placed(every).join(F.broadcast(known.join(F.broadcast(names), "word")), "word")
-    far = placed(every.join(F.broadcast(names), "word", "left_anti")).join(known, "word", "left")
-    parts = summed(near).unionByName(summed(far))
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
+    # The common words' probabilities in every context: a table of fixed size that goes to every task.
+    frequent = model.join(F.broadcast(docs.sparkSession.createDataFrame([(int(w),) for w in common.words], "word long")), "word").toArrow().combine_chunks()
+    at = np.searchsorted(common.words, frequent["word"].to_numpy())
+    seen, parent = np.zeros(len(common.words), np.int64), np.full(len(common.words), unseen)
+    seen[at], parent[at] = frequent["c"].to_numpy(), frequent["p"].to_numpy()
+    table = parent[:, None] * weights
+    for row, own in zip(at, frequent["seats"]):
+        if len(own.values):
+            table[row, own.values.field("context").to_numpy()] = own.values.field("p").to_numpy()
+    table, base = np.log10(table), np.log10((seen + 0.5) / smooth)
+
+    def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over each text's common words, and a list of its other words."""
+        for rows, word, sizes in _parsed(batches):
+            doc, (at, context) = np.repeat(np.arange(len(sizes)), sizes), common.find(word)
+            near, far = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+            sums = [np.bincount(doc[near], part, len(sizes)) for part in (seen[at[near]] > 0, base[at[near]], table[at[near], context[near]])]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(doc[far], minlength=len(sizes)))]).astype(np.int32)
+            rare = pa.StructArray.from_arrays([pa.array(word[far]), pa.array(context[far])], ["word", "context"])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), rows.column("doc_id"), pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(ends, rare)],
+                ["row", "doc_id", "n_tokens", "known", "base", "log_p", "rare"],
+            )
+
+    schema = "row long, doc_id long, n_tokens long, known double, base double, log_p double, rare array<struct<word:long,context:int>>"
+    every = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc_id"), content)
+    parts = stored(every.mapInArrow(add_common, schema), "common-word-scores")
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.col("context") + 1)
+    own = F.get(F.filter("seats", lambda s: s.context == F.col("context")), F.lit(0)).p
+    rest = parts.select("row", F.inline("rare")).join(model, "word", "left").groupBy("row").agg(
+        F.count("c").alias("rare_known"),
+        F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.5) / smooth)).alias("rare_base"),
+        F.sum(F.log10(F.coalesce(own, weight * F.coalesce("p", F.lit(float(unseen)))))).alias("rare_log_p"),
+    )
+    return parts.drop("rare").join(rest, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("known").cast("long") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"),
-        F.sum("score").alias("score"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("log_p") + F.coalesce("rare_log_p", F.lit(0.0))).alias("score"),
     )
-

@@ -218,8 +218,14 @@ def test_near_vectors_match_brute_force(spark):
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     """Made-up texts in two vocabularies, so that the word before tells much about the next."""
     rng = random.Random(8)
-    texts = [(i, " ".join(rng.choices([f"{'xy'[i % 2]}{k}" for k in range(60)], k=80)), "s", "x") for i in range(200)] + [(900, None, "s", "x")]
+    texts = [(i, " ".join(rng.choices([f"{'xy'[i % 2]}{k}" for k in range(60)], k=80)), "s", "x") for i in range(200)] + [(900, None, "s", "x")] * 2
     found = language_model.score(spark.createDataFrame(texts, DOCS), F.col("doc_id") % 5 != 1).collect()
     held = [r for r in found if r.doc_id % 5 == 1]
-    assert len(found) == 201 and all(r.score < 0 for r in found)
+    assert len(found) == 202 and all(r.score < 0 for r in found)
+    assert [(r.n_tokens, r.n_known) for r in found if r.doc_id == 900] == [(1, 1)] * 2
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_language_model_without_training_texts(docs, empty):
+    assert language_model.score(empty, F.lit(True)).count() == 0
+    assert {(r.n_known, r.train_tokens) for r in language_model.score(docs, F.lit(False)).collect()} == {(0, 0)}
