@@ -29,7 +29,7 @@ from propensia.llm.scratch import stored
 #: Frequent words that have a restaurant of their own, numbered from 1; 0 is the parent.
 CONTEXTS = 256
 #: The most frequent words, whose probabilities are sent to every task; the rest is joined.
-COMMON = 4096
+COMMON = 16384
 STRENGTH = 10.0
 BURN_IN, SAMPLES = 2, 3
 END = 1
@@ -196,7 +196,7 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
     for row, own in zip(at, frequent["seats"]):
         if len(own.values):
             table[row, own.values.field("context").to_numpy()] = own.values.field("p").to_numpy()
-    table, base = np.log10(table), np.log10((seen + 0.5) / smooth)
+    table, base = np.log10(table).astype(np.float32), np.log10((seen + 0.5) / smooth)
 
     def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over each text's common words, and a list of its other words."""
