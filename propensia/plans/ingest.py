@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,11 @@ def refresh_usage_window(
         spark.read.parquet(path).schema
     except Exception:
         build_monthly_usage(spark, root)
-    raw = tables.load_table(spark, root, "account_usage")
+    lo, hi = dt.date.fromisoformat(min_month), dt.date.fromisoformat(max_month)
+    # Copies of a record share its month, so the window can be cut before they are removed.
+    raw = tables.load_table(spark, root, "account_usage").where((F.col("billing_month") >= F.lit(lo)) & (F.col("billing_month") < F.lit(hi)))
     valid, _ = IN.split_checked(IN.usage_checked(raw))
     recomputed = IN.monthly_usage_table(valid)
-    lo, hi = dt.date.fromisoformat(min_month), dt.date.fromisoformat(max_month)
     return _usage_columns(sinks.refresh_partitions(spark, recomputed, path, "billing_month", lo, hi))
 
 
@@ -122,25 +124,28 @@ def merge_contract_changes(spark: SparkSession, root: str) -> DataFrame:
         applied.unpersist()
 
 
-SCORE_DATABASE = "propensia_scores"
+def score_database(spark: SparkSession, root: str) -> str:
+    """The catalog database for the scores of one input folder."""
+    return "propensia_scores_" + store.location(spark, root).rstrip("/").rpartition("-")[2]
 
 
 def publish_latest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Publish every logged model version and return the rows of each model's latest view."""
+    database = score_database(spark, root)
     scores = tables.score_log(spark, root).dropDuplicates().persist()
     try:
         versions = sorted((r["model"], r["model_version"]) for r in scores.select("model", "model_version").distinct().collect())
         for model, version in versions:
             rows = scores.where((F.col("model") == model) & (F.col("model_version") == version))
             sinks.publish_version(
-                spark, rows, SCORE_DATABASE, model, version,
-                store.location(spark, root, "published", f"{sinks.identifier(model)}_v{version}"),
+                spark, rows, database, model, version,
+                store.location(spark, root, "published", f"{sinks.identifier(model)}_v{version}", uuid.uuid4().hex),
             )
     finally:
         scores.unpersist()
     views = sorted({sinks.identifier(m) for m, _ in versions})
     parts = [
-        spark.table(f"`{SCORE_DATABASE}`.`{v}`").select("model", "account_id", "model_version", "split", "score", "scored_at")
+        spark.table(f"`{database}`.`{v}`").select("model", "account_id", "model_version", "split", "score", "scored_at")
         for v in views
     ]
     out = parts[0]

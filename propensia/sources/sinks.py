@@ -44,15 +44,18 @@ def refresh_partitions(
 
 
 def identifier(text: str) -> str:
-    """A catalog identifier derived from free text (lower-case letters, digits, _)."""
-    ident = re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_")
-    return ident or "unnamed"
+    """A catalog identifier for free text; different texts never share one.
+
+    Lower-case letters and digits stay, any other character becomes ``_<its hex code>_``,
+    since catalogs ignore case.
+    """
+    return re.sub(r"[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", text) or "_"
 
 
 def publish_version(
     spark: SparkSession, rows: DataFrame, database: str, model: str, version: int, location: str
 ) -> str:
-    """Store one model version as table ``<model>_v<version>``; repoint the view.
+    """Store one model version as table ``<model>_v<version>`` in the new folder ``location``; repoint the view.
 
     The model's view (named after the model) is created or replaced only when
     ``version`` is the highest version stored for the model; a table that
@@ -61,7 +64,7 @@ def publish_version(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = identifier(model)
     table = f"{name}_v{int(version)}"
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet LOCATION '{location}'")
     versions = [
