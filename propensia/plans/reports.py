@@ -324,7 +324,7 @@ def exploration_summary(spark: SparkSession, root: str) -> DataFrame:
         _long(duplicate_keys(spark, root), "duplicate_keys", "tbl", "key_columns", ["extra_key_rows", "extra_exact_rows"]),
         distinct_values(spark, root).select(
             F.lit("distinct_values").alias("section"), "tbl", F.col("value").alias("item"),
-            F.col("column_name").alias("metric"), F.lit(None).cast("double").alias("value"),
+            F.lit("value").alias("metric"), F.lit(None).cast("double").alias("value"),
         ),
         _long(
             key_coverage(spark, root).withColumn(
