@@ -18,8 +18,8 @@ import numpy as np
 
 #: White space at an end or in a run can join the next piece, so such texts are encoded whole.
 IRREGULAR = re.compile(r"\s\s|\A\s|\s\Z")
-#: Words kept per process; 100 to 200 bytes each.
-KNOWN_WORDS = 500_000
+#: Words kept per process; 150 to 250 bytes each.
+KNOWN_WORDS = 1_000_000
 #: Longer words are rare and are encoded each time.
 WORD_CHARS = 48
 #: Characters that are split into words at once.
@@ -52,6 +52,7 @@ class Encoder:
     def __init__(self, path: str):
         self.known: dict[str, bytes] = {}
         self.by_word = False
+        self.opens: np.ndarray | None = None
         if path.endswith(".model"):
             import sentencepiece
 
@@ -66,13 +67,27 @@ class Encoder:
             model.no_padding()
             self._ids = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
             with open(path, encoding="utf-8") as file:
-                self.by_word = cuts_before_spaces(json.load(file))
+                config = json.load(file)
+            self.by_word = cuts_before_spaces(config)
+            if self.by_word and config["pre_tokenizer"]["type"] == "ByteLevel":
+                # Such vocabularies write a space as "Ġ"; it only ever starts a word's first token.
+                self.opens = np.zeros(model.get_vocab_size(), bool)
+                self.opens[[i for token, i in model.get_vocab().items() if token.startswith("Ġ")]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space, from one text in which NUL characters part the words."""
+        """The ids of each word after a space, from one text of all words.
+
+        Words begin at the tokens that hold a space; where spaces have no token, NUL characters part the words.
+        """
+        if self.opens is not None and words:
+            ids = np.array(self._ids([" " + " ".join(words)])[0], "<u4")
+            starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+            if len(starts) == len(words):
+                raw = ids.tobytes()
+                return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
         if not words or any("\0" in word for word in words):
             return self._whole([" " + word for word in words])
         mark = self._ids([" \0"])[0]
