@@ -13,11 +13,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-#: White space at an end or in a run can join the next piece, so such texts are encoded whole.
-IRREGULAR = re.compile(r"\s\s|\A\s|\s\Z")
+#: White space at an end or in a run can join the next piece, so texts with such parts between spaces are encoded whole.
+IRREGULAR = re.compile(r"\A(?:\s|\Z)|\s\s|\s\Z")
 #: Words kept per process; 150 to 250 bytes each.
 KNOWN_WORDS = 1_000_000
 #: Longer words are rare and are encoded each time.
@@ -103,10 +104,17 @@ class Encoder:
         if not self.by_word:
             return self._whole(texts)
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        regular = [not IRREGULAR.search(text) for text in texts]
-        split = [text.split(" ") if ok else [text] for text, ok in zip(texts, regular)]
-        new = list(set().union(*(parts[1:] for parts in split)) - self.known.keys())
+            # The words met first are mostly the frequent ones.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
+        split = [text.split(" ") for text in texts]
+        new = set().union(*(parts[1:] for parts in split)) - self.known.keys()
+        odd = {word for word in new if IRREGULAR.search(word)}
+        split = [
+            [text] if IRREGULAR.search(parts[0]) or (odd and not odd.isdisjoint(parts)) else parts for text, parts in zip(texts, split)
+        ]
+        if odd:
+            new = set().union(*(parts[1:] for parts in split)) - self.known.keys()
+        new = list(new)
         known = self.known
         known.update(zip(new, self._words(new)))
         firsts = self._whole([parts[0] for parts in split])
