@@ -1,18 +1,22 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of Chinese restaurants.  There is one restaurant for each context, a
-frequent word that stands before; all share one parent, which also seats the words after
-any other word, and whose own parent gives every known word and one unknown word the same
-probability.  Each table of a context sends one customer to the parent.
+Words are customers of Chinese restaurants.  Each word that stands before another has a
+restaurant for the words after it.  All of these share one parent, whose own parent gives
+every known word and one unknown word the same probability.  Each table of a restaurant
+sends one customer to the parent.
 
-The number of tables per word is sampled by Gibbs: in each sweep every restaurant seats
-its customers anew, given the parent's probabilities and all table totals of the sweep
-before.  After a burn-in, predictive probabilities are averaged over the sweeps.  A word's
-seats in all restaurants are one row, so sweeps run in parallel; only totals per restaurant
-reach the driver.
+The number of tables per pair of words is sampled by Gibbs: in each sweep every restaurant
+seats its customers anew, given the parent's probabilities and all table totals of the sweep
+before.  After a burn-in, probabilities are averaged over the sweeps.  A pair that occurs
+once always takes one table, so sweeps read only pairs that occur more often; what the
+others add follows from the words' counts.  A restaurant's total is a row of the table of
+words, so nothing on the driver grows with the number of words.
+
+A text's words are scored as if each pair of words were new, or, in a training text, as if
+it occurred once there.  The pairs for which that is wrong add a correction.
 
 Texts are lower-cased (A-Z), cut at ASCII white space and closed by an end token; a null
-text has only that.  Words are compared by 64-bit hashes.
+text has only that.  Words and pairs are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -26,10 +30,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from propensia.llm.scratch import stored
 
-#: Frequent words that have a restaurant of their own, numbered from 1; 0 is the parent.
-CONTEXTS = 256
-#: The most frequent words, whose probabilities are sent to every task; the rest is joined.
-COMMON = 16384
+#: Most words, and most pairs, whose probabilities are sent to every task; the rest is joined.
+COMMON_WORDS, COMMON_PAIRS = 1 << 19, 1 << 20
 STRENGTH = 10.0
 BURN_IN, SAMPLES = 2, 3
 END = 1
@@ -37,46 +39,37 @@ END = 1
 SLICE = 1_000_000
 
 
-def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with a column ``text``: the rows, the hashes of all their tokens, and each row's number of tokens."""
+def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of rows with a column ``text``: the rows, the hashes of all tokens and of the token before each, and each row's number of tokens."""
     for batch in batches:
-        hashes, sizes, first = [], [], 0
+        hashes, sizes, first, total = [np.array([END], np.uint64)], [], 0, 0
         for row, text in enumerate(batch.column("text"), 1):
             found = (text.as_py() or b"").lower().split()
             hashes += [np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)), np.array([END], np.uint64)]
             sizes.append(len(found) + 1)
-            if row == len(batch) or sum(sizes) > SLICE:
-                yield batch.slice(first, row - first), np.concatenate(hashes).view(np.int64), np.array(sizes)
-                hashes, sizes, first = [], [], row
-
-
-class Common:
-    """The most frequent words, found by hash; the first ``CONTEXTS`` of them are contexts."""
+            total += len(found) + 1
+            if row == len(batch) or total > SLICE:
+                tokens = np.concatenate(hashes).view(np.int64)  # a text's begin counts as an end
+                yield batch.slice(first, row - first), tokens[1:], tokens[:-1], np.array(sizes)
+                hashes, sizes, first, total = hashes[:1], [], row, 0
 
-    def __init__(self, words: list[int]):
-        order = np.argsort(np.array(words, np.int64))
-        self.words = np.array(words, np.int64)[order]
-        self.context = np.append(np.where(order < CONTEXTS, order + 1, 0), 0).astype(np.int32)
 
-    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the tokens of whole texts, each one's place in ``words`` (-1: none) and the context it stands in."""
-        tokens = np.concatenate([[END], word])  # a text's begin counts as an end
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        at[self.words[at] != tokens] = -1
-        return at[1:], self.context[at[:-1]]
+def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return word ^ (context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, word, _ in _parsed(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.unique(word, return_counts=True)], ["word", "n"])
+    for _, word, _, _ in _parsed(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.unique(word, return_counts=True)], ["word", "c"])
 
 
-def _count_seats(common: Common, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, word, _ in _parsed(batches):
-        words, at = np.unique(word, return_inverse=True)
-        pair, n = np.unique(at * (CONTEXTS + 1) + common.find(word)[1], return_counts=True)
-        at, context = np.divmod(pair, CONTEXTS + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(context.astype(np.int32)), pa.array(n)], ["word", "context", "n"])
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of words with their number in training texts (``n``) and in others (``others``)."""
+    for rows, word, context, sizes in _parsed(batches):
+        training = np.repeat(rows.column("training").to_numpy(zero_copy_only=False), sizes)
+        _, first, at = np.unique(_pair(word, context), return_index=True, return_inverse=True)
+        n = [np.bincount(at[part], minlength=len(first)) for part in (training, ~training)]
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in (word[first], context[first], *n)], ["word", "context", "n", "others"])
 
 
 def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -96,76 +89,142 @@ def _seat(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, discount:
     return taken
 
 
-def fit(pairs: DataFrame, n_words: int) -> tuple[DataFrame, np.ndarray]:
-    """Sample the seating of ``pairs`` (word, seats: context and n) over a vocabulary of ``n_words``.
+def _discount(once: int, twice: int) -> float:
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def _per_word(pairs: DataFrame, **sums: tuple[Column, Column]) -> DataFrame:
+    """For each word, sums of one column over the pairs that end with it and of another over those that begin with it."""
+    sides = [F.struct(F.col(side).alias("word"), *(part[i].alias(name) for name, part in sums.items())) for i, side in enumerate(("word", "context"))]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*(F.sum(name).alias(name) for name in sums))
+
 
-    The discounts follow from how many words occur once and twice.  Returns each word's
-    count (``c``) and averaged probability in the parent (``p``) and, in ``seats``, in the
-    contexts where it occurs; and each restaurant's weight for its parent's probability.
+def _beside(pairs: DataFrame, words: DataFrame, of_word: list[str], of_context: list[str]) -> DataFrame:
+    """``pairs`` with columns of both words' rows."""
+    return pairs.join(words.select("word", *of_word), "word").join(words.select(F.col("word").alias("context"), *of_context), "context")
+
+
+def fit(pairs: DataFrame, counts: DataFrame, n_train: int, n_words: int) -> tuple[DataFrame, DataFrame, float]:
+    """Sample the seating of ``pairs`` (word, context, n, others), whose words have ``counts`` (word, c).
+
+    ``pairs`` may lack those that occur once.  The discounts follow from how many pairs, and
+    how many words in the parent, occur once and twice.  Returns
+
+    * for each word its count (``c``), its probability in the parent (``p``), and in its own
+      restaurant the weight of the parent (``weight``) and what a pair that occurs once has
+      beside that (``once``);
+    * for each pair its hash, n, and what it adds to the log10 probability in a training text
+      (``inside``) and in others (``outside``);
+    * the parent's probability of an unknown word.
     """
     floor = 1 / (n_words + 1)
-    size = CONTEXTS + 1
-    rare = pairs.select(F.inline("seats")).groupBy((F.col("context") > 0).alias("inner")).agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
-    discount = {r.inner: (r.once + 1) / (r.once + 2 * r.twice + 2) for r in rare.collect()}
-    root_discount, inner_discount = discount.get(False, 0.5), discount.get(True, 0.5)
-    discounts = np.array([root_discount] + [inner_discount] * CONTEXTS)
-    totals = np.zeros((2, size))  # customers and tables of each restaurant
-    history: list[np.ndarray] = []
-
-    def sweep(batch: pa.RecordBatch, past: list[np.ndarray], seed: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Replays all sweeps for some words; each is fixed by the seed and the totals before it."""
-        seats, rows = batch.column("seats"), len(batch)
-        at = np.repeat(np.arange(rows), np.diff(seats.offsets.to_numpy()))
-        context, n = (seats.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("context", "n"))
-        draw, root, inner = np.random.default_rng([seed, batch.column("word")[0].as_py() & 0xFFFFFFFF]), np.full(rows, floor), context > 0
-        for before in past:
-            taken = np.where(inner, 0.0, n)
-            taken[inner] = _seat(n[inner], root[at[inner]], before[1][context[inner]], inner_discount, draw)
-            customers = np.bincount(at, taken, rows).astype(np.int64)
-            tables = _seat(customers, np.full(rows, floor), np.full(rows, before[1][0]), root_discount, draw)
-            everyone = max(before[0][0], 1.0)
-            root = (np.maximum(customers - root_discount * tables, 0) + (STRENGTH + root_discount * before[1][0]) * floor) / (STRENGTH + everyone)
-            yield at, context, n, taken, customers, tables, root
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    often = pairs.filter("n > 1")
+    n_often, twice = often.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
+    discount = _discount(n_train - n_often, twice)
+
+    # Pairs that occur once: those that end with the word (``ends``) and begin with it (``begins``).
+    n, none = F.col("n"), F.lit(0).cast("long")
+    found = _per_word(often, ended=(n, none), begun=(none, n), kinds=(F.lit(1).cast("long"), none))
+    filled = {name: F.coalesce(name, F.lit(0)) for name in ("ended", "begun", "kinds")}
+    lone = stored(
+        counts.join(found, "word", "left").select(
+            "word", "c", (F.col("c") - filled["ended"]).alias("ends"), (F.col("c") - filled["begun"]).alias("begins"), filled["kinds"].alias("kinds")
+        ),
+        "word-seats",
+    )
+    once, twice = lone.agg(F.count_if(F.expr("ends + kinds = 1")), F.count_if(F.expr("ends + kinds = 2"))).first()
+    root_discount = _discount(once, twice)
+
+    def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            *_, (at, context, n, taken, customers, tables, _) = sweep(batch, history, 1)
-            inner = context > 0
-            people = np.bincount(context[inner], n[inner], size)
-            sat = np.bincount(context[inner], taken[inner], size)
-            people[0], sat[0] = customers.sum(), tables.sum()
-            yield pa.RecordBatch.from_pydict({"context": np.arange(size, dtype=np.int32), "customers": people, "tables": sat})
-
-    for _ in range(BURN_IN + SAMPLES):
-        history.append(totals)
-        found = pairs.mapInArrow(count, "context int, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables"))
-        totals = np.zeros((2, size))
-        for context, customers, tables in found.collect():
-            totals[:, context] = customers, tables
-    history.append(totals)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if len(batch):
+                n, p, tables = (batch.column(name).to_numpy() for name in ("n", "p", "tables"))
+                draw = np.random.default_rng([1, sweep, batch.column("word")[0].as_py() & 0xFFFFFFFF])
+                taken = pa.array(_seat(n, p, tables, discount, draw))
+                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("context"), taken], ["word", "context", "taken"])
+
+    def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                customers = batch.column("customers").to_numpy()
+                draw = np.random.default_rng([2, sweep, batch.column("word")[0].as_py() & 0xFFFFFFFF])
+                seats = _seat(customers, np.full(len(batch), floor), np.full(len(batch), root_tables), root_discount, draw)
+                yield batch.append_column("seats", pa.array(seats))
+
+    past = "p_past array<double>, tables_past array<double>"
+    words = lone.selectExpr("*", f"{floor!r}D AS p", "0D AS tables", "CAST(array() AS array<double>) AS p_past", "CAST(array() AS array<double>) AS tables_past")
+    root_tables = 0.0
+    unseen = floor
+    unseen_past: list[float] = []
+    for sweep in range(BURN_IN + SAMPLES):
+        taken = _beside(often.select("word", "context", "n"), words, ["p"], ["tables"]).mapInArrow(seat_pairs, "word long, context long, taken double")
+        sums = _per_word(taken, ended=(F.col("taken"), F.lit(0.0)), begun=(F.lit(0.0), F.col("taken")))
+        seated = words.drop("p", "tables").join(sums, "word", "left").select(
+            "word", "c", "ends", "begins",
+            (F.col("ends") + F.coalesce("ended", F.lit(0.0))).cast("long").alias("customers"),
+            (F.col("begins") + F.coalesce("begun", F.lit(0.0))).alias("tables"),
+            "p_past", "tables_past",
+        )
+        schema = f"word long, c long, ends long, begins long, customers long, tables double, {past}, seats double"
+        seated = stored(seated.mapInArrow(seat_words, schema), "sweep")
+        customers, root_tables = seated.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
+        unseen = (STRENGTH + root_discount * root_tables) * floor / (STRENGTH + customers)
+        own = F.greatest(F.col("customers") - root_discount * F.col("seats"), F.lit(0.0)) / (STRENGTH + customers)
+        words = seated.withColumn("p", own + unseen).drop("customers", "seats")
+        if sweep >= BURN_IN:
+            unseen_past.append(unseen)
+            words = words.withColumns({f"{name}_past": F.concat(f"{name}_past", F.array(name)) for name in ("p", "tables")})
+
+    def mean(values: str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / SAMPLES
+
+    people = STRENGTH + F.col("c")
+    words = stored(
+        words.select(
+            "word", "c", mean("p_past").alias("p"), ((STRENGTH + discount * mean("tables_past")) / people).alias("weight"),
+            ((1 - discount) / people).alias("once"), "p_past", "tables_past",
+        ),
+        "word-probabilities",
+    )
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            p, q = np.zeros(len(batch)), 0.0
-            for i, (at, context, n, taken, _, _, root) in enumerate(sweep(batch, history[1:], 2)):
-                if i >= BURN_IN:
-                    people, tables = history[i + 1]
-                    own = np.maximum(n - inner_discount * taken, 0) + (STRENGTH + inner_discount * tables[context]) * root[at]
-                    p, q = p + root / SAMPLES, q + own / (STRENGTH + people[context]) / SAMPLES
-            inner = context > 0
-            ends = np.concatenate([[0], np.cumsum(np.bincount(at[inner], minlength=len(batch)))]).astype(np.int32)
-            seats = pa.StructArray.from_arrays([pa.array(context[inner]), pa.array(q[inner])], ["context", "p"])
-            c = np.bincount(at, n, len(batch)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(c), pa.array(p), pa.ListArray.from_arrays(ends, seats)], ["word", "c", "p", "seats"])
-
-    model = stored(pairs.mapInArrow(predict, "word long, c long, p double, seats array<struct<context:int,p:double>>"), "word-probabilities")
-    late = history[BURN_IN + 1 :]
-    weights = np.mean([(STRENGTH + discounts * tables) / (STRENGTH + people) for people, tables in late], axis=0)
-    return model, weights
+            word, context, n, p, weight, once = (batch.column(name).to_numpy() for name in ("word", "context", "n", "p", "weight", "once"))
+            bases, tables = (batch.column(name).flatten().to_numpy().reshape(-1, SAMPLES) for name in ("p_past", "tables_past"))
+            draw = np.random.default_rng([3, int(word[0]) & 0xFFFFFFFF])
+            taken = sum(_seat(n, bases[:, i], tables[:, i], discount, draw) for i in range(SAMPLES)) / SAMPLES
+            new = weight * p
+            log_p = np.log10((n - discount * taken) * once / (1 - discount) + new)
+            parts = _pair(word, context), n, log_p - np.log10(once + new), log_p - np.log10(new)
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in parts], ["pair", "n", "inside", "outside"])
+
+    both = _beside(pairs.select("word", "context", "n"), words, ["p", "p_past"], ["weight", "once", "tables_past"])
+    corrections = stored(both.mapInArrow(correct, "pair long, n long, inside double, outside double"), "pair-corrections")
+    return words.drop("p_past", "tables_past"), corrections, float(np.mean(unseen_past))
+
+
+class Common:
+    """The rows of a table with the highest counts, at most ``most``, found by a hash; all others' counts are below ``least``."""
+
+    def __init__(self, table: DataFrame, key: str, count: str, most: int):
+        self.least, total = 1 << 62, 0
+        for n, rows in table.groupBy(F.least(count, F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect():
+            total += rows
+            if total > most:
+                break
+            self.least = n
+        found = table.filter(F.col(count) >= self.least).toArrow().sort_by(key)
+        self.keys = found[key].to_numpy()
+        self.values = {name: found[name].to_numpy() for name in found.column_names if name != key}
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in ``values``; -1: none."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -175,57 +234,69 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
     training), train_tokens, base_score (log10, from smoothed word frequencies) and score
     (log10, from the model).
     """
-    content = F.col(text).cast("binary").alias("text")
-    train = docs.filter(training).select(content)
-    counts = stored(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
+    every = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(key).cast("long").alias("doc_id"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+        F.col(text).cast("binary").alias("text"),
+    )
+    counts = stored(every.filter("training").select("text").mapInArrow(_count_words, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
     n_train, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = Common([row.word for row in counts.orderBy(F.desc("c"), "word").limit(COMMON).collect()] or [END])
-
-    seats = train.mapInArrow(lambda b: _count_seats(common, b), "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    pairs = stored(seats.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seats")), "seats")
-    model, weights = fit(pairs, n_words)
-    unseen, weights[0] = weights[0] / (n_words + 1), 1.0  # a word without customers, in the parent restaurant
+    # A pair that occurs once in training matters only to other texts that hold it.
+    pairs = every.select("training", "text").mapInArrow(_count_pairs, "word long, context long, n long, others long").groupBy("word", "context").agg(
+        F.sum("n").alias("n"), F.sum("others").alias("others")
+    )
+    pairs = stored(pairs.filter("n > 1 OR n = 1 AND others > 0").drop("others"), "pairs")
+    words, corrections, unseen = fit(pairs, counts, n_train, n_words)
     smooth = n_train + 0.5 * (n_words + 1)
+    common, often = Common(words, "word", "c", COMMON_WORDS), Common(corrections, "pair", "n", COMMON_PAIRS)
 
-    # The common words' probabilities in every context: a table of fixed size that goes to every task.
-    frequent = model.join(F.broadcast(docs.sparkSession.createDataFrame([(int(w),) for w in common.words], "word long")), "word").toArrow().combine_chunks()
-    at = np.searchsorted(common.words, frequent["word"].to_numpy())
-    seen, parent = np.zeros(len(common.words), np.int64), np.full(len(common.words), unseen)
-    seen[at], parent[at] = frequent["c"].to_numpy(), frequent["p"].to_numpy()
-    table = parent[:, None] * weights
-    for row, own in zip(at, frequent["seats"]):
-        if len(own.values):
-            table[row, own.values.field("context").to_numpy()] = own.values.field("p").to_numpy()
-    table, base = np.log10(table).astype(np.float32), np.log10((seen + 0.5) / smooth)
+    most = np.append(common.values["c"], common.least - 1)  # the last is for words that aren't common
 
     def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's common words, and a list of its other words."""
-        for rows, word, sizes in _parsed(batches):
-            doc, (at, context) = np.repeat(np.arange(len(sizes)), sizes), common.find(word)
-            near, far = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-            sums = [np.bincount(doc[near], part, len(sizes)) for part in (seen[at[near]] > 0, base[at[near]], table[at[near], context[near]])]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(doc[far], minlength=len(sizes)))]).astype(np.int32)
-            rare = pa.StructArray.from_arrays([pa.array(word[far]), pa.array(context[far])], ["word", "context"])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), rows.column("doc_id"), pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(ends, rare)],
-                ["row", "doc_id", "n_tokens", "known", "base", "log_p", "rare"],
-            )
-
-    schema = "row long, doc_id long, n_tokens long, known double, base double, log_p double, rare array<struct<word:long,context:int>>"
-    every = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc_id"), content)
+        """Sums over each text's common words and pairs, and lists of the others."""
+        c, p, weight, once = (common.values[name] for name in ("c", "p", "weight", "once"))
+        for rows, word, context, sizes in _parsed(batches):
+            doc, inside = np.repeat(np.arange(len(sizes)), sizes), np.repeat(rows.column("training").to_numpy(zero_copy_only=False), sizes)
+            at, before, pair = common.find(word), common.find(context), _pair(word, context)
+            near = (at >= 0) & (before >= 0)
+            w, u = at[near], before[near]
+            log_p = np.log10(weight[u] * p[w] + np.where(inside[near], once[u], 0))
+            sums = [np.bincount(doc[near], part, len(sizes)).astype(float) for part in (np.ones(len(w)), np.log10((c[w] + 0.5) / smooth), log_p)]
+            place = often.find(pair)
+            met = place >= 0
+            sums[2] += np.bincount(doc[met], np.where(inside[met], often.values["inside"][place[met]], often.values["outside"][place[met]]), len(sizes))
+            # A training text's pair occurs once if one of its words does.
+            single = (most[at] < 2) | (most[before] < 2)
+            columns = [rows.column("row"), rows.column("doc_id"), pa.array(sizes), *map(pa.array, sums)]
+            for rest, parts in ((~near, {"word": word, "context": context, "training": inside}), (~met & ~(inside & single), {"pair": pair, "training": inside})):
+                ends = np.concatenate([[0], np.cumsum(np.bincount(doc[rest], minlength=len(sizes)))]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(part[rest]) for part in parts.values()], list(parts))))
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "known", "base", "log_p", "words", "pairs"])
+
+    schema = (
+        "row long, doc_id long, n_tokens long, known double, base double, log_p double, "
+        "words array<struct<word:long,context:long,training:boolean>>, pairs array<struct<pair:long,training:boolean>>"
+    )
     parts = stored(every.mapInArrow(add_common, schema), "common-word-scores")
-    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.col("context") + 1)
-    own = F.get(F.filter("seats", lambda s: s.context == F.col("context")), F.lit(0)).p
-    rest = parts.select("row", F.inline("rare")).join(model, "word", "left").groupBy("row").agg(
-        F.count("c").alias("rare_known"),
-        F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.5) / smooth)).alias("rare_base"),
-        F.sum(F.log10(F.coalesce(own, weight * F.coalesce("p", F.lit(float(unseen)))))).alias("rare_log_p"),
+    before = words.select(F.col("word").alias("context"), "weight", "once")
+    new = F.coalesce("weight", F.lit(1.0)) * F.coalesce("p", F.lit(unseen))
+    rare_words = parts.select("row", F.inline("words")).join(words.select("word", "c", "p"), "word", "left").join(before, "context", "left").select(
+        "row",
+        F.col("c").isNotNull().cast("double").alias("known"),
+        F.log10((F.coalesce("c", F.lit(0)) + 0.5) / smooth).alias("base"),
+        F.log10(new + F.when(F.col("training"), F.col("once")).otherwise(0.0)).alias("log_p"),
+    )
+    rare_pairs = parts.select("row", F.inline("pairs")).join(corrections, "pair").select(
+        "row", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), F.when(F.col("training"), F.col("inside")).otherwise(F.col("outside")).alias("log_p")
     )
-    return parts.drop("rare").join(rest, "row", "left").select(
+    rest = rare_words.unionByName(rare_pairs).groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in ("known", "base", "log_p")))
+    total = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in ("known", "base", "log_p")}
+    return parts.drop("words", "pairs").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known").cast("long") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        total["known"].cast("long").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("log_p") + F.coalesce("rare_log_p", F.lit(0.0))).alias("score"),
+        total["base"].alias("base_score"),
+        total["log_p"].alias("score"),
     )

@@ -230,6 +230,21 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_what_follows_every_word(spark, monkeypatch):
+    """Made-up texts over 1,500 equally frequent words, each of which has one successor."""
+    texts = [(i, " ".join(f"w{(i * 37 + k) % 1500}" for k in range(60)), "s", "x") for i in range(400)]
+    docs = spark.createDataFrame(texts, DOCS)
+    found = {r.doc_id: r for r in language_model.score(docs, F.col("doc_id") % 5 != 1).collect()}
+    held = [r for r in found.values() if r.doc_id % 5 == 1]
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+    # What every task knows and what is joined give the same scores.
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 0)
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", 0)
+    for r in language_model.score(docs, F.col("doc_id") % 5 != 1).collect():
+        assert r.n_known == found[r.doc_id].n_known and r.base_score == pytest.approx(found[r.doc_id].base_score)
+        assert r.score == pytest.approx(found[r.doc_id].score, rel=0.01)
+
+
 def test_language_model_without_training_texts(docs, empty):
     assert language_model.score(empty, F.lit(True)).count() == 0
     assert {(r.n_known, r.train_tokens) for r in language_model.score(docs, F.lit(False)).collect()} == {(0, 0)}
