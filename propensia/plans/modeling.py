@@ -256,18 +256,26 @@ def early_stopping_boosted(spark: SparkSession, root: str, max_rounds: int = 500
     return spark.createDataFrame([(result["best_round"], result["best_val_auc"], result["rounds_trained"], result["test_roc_auc"])], schema)
 
 
-# Search spaces over boosted-tree settings.  Tree counts are kept small so that
-# a search of many candidates stays affordable; each value list is ordered.
-GRID_SPACE = {"max_depth": [2, 3], "learning_rate": [0.1, 0.3]}
+# Search spaces over boosted-tree settings; each value list is ordered.
+GRID_SPACE = {
+    "max_depth": [3, 4, 5],
+    "min_rows_per_node": [3, 5, 7],
+    "row_subsample": [0.7, 0.8, 0.9],
+    "feature_subsample": [0.7, 0.8, 0.9],
+    "learning_rate": [0.03, 0.05, 0.1],
+}
 RANDOM_SPACE = {
-    "trees": [10, 20, 30],
-    "max_depth": [2, 3, 4],
-    "learning_rate": [0.05, 0.1, 0.2, 0.3],
-    "row_subsample": [0.6, 0.75, 0.9, 1.0],
-    "feature_subsample": [0.7, 0.85, 1.0],
-    "min_rows_per_node": [1, 5, 10],
+    "trees": [100, 150, 200, 300],
+    "max_depth": [2, 3, 4, 5, 6],
+    "learning_rate": [0.01, 0.03, 0.05, 0.1, 0.2],
+    "row_subsample": [0.6, 0.7, 0.8, 0.9, 1.0],
+    "feature_subsample": [0.6, 0.7, 0.8, 0.9, 1.0],
+    "min_rows_per_node": [1, 3, 5, 7, 10],
 }
-SEARCH_BASE = ML.BoostedSettings(trees=20)
+#: Searched before early stopping, which then finds the number of trees.
+TUNE_SPACE = GRID_SPACE | {"row_subsample": [0.7, 0.8], "feature_subsample": [0.7, 0.8], "learning_rate": [0.05, 0.1]}
+SEARCH_BASE = ML.BoostedSettings(trees=150)
+TUNE_BASE = ML.BoostedSettings(trees=100)
 
 SEARCH_SCHEMA = T.StructType(
     [
@@ -303,14 +311,14 @@ def _search_report(spark: SparkSession, root: str, results: list[dict], name: st
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 
-def grid_search_boosted(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def grid_search_boosted(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Every setting of the grid, ranked by mean cross-validated ROC-AUC; the best refitted."""
     train = split_rows(spark, root, "train")
     results = TU.search(train, _features(), TU.grid(GRID_SPACE), SEARCH_BASE, LABEL, KEY, k)
     return _search_report(spark, root, results, "boosted_grid_best", train)
 
 
-def random_search_boosted(spark: SparkSession, root: str, n_iter: int = 50, k: int = 3, seed: int = 42) -> DataFrame:
+def random_search_boosted(spark: SparkSession, root: str, n_iter: int = 50, k: int = 5, seed: int = 42) -> DataFrame:
     """Seeded random settings, ranked by mean cross-validated ROC-AUC; the best refitted."""
     train = split_rows(spark, root, "train")
     candidates = TU.random_candidates(RANDOM_SPACE, n_iter, seed)
@@ -324,8 +332,8 @@ def tune_then_stop(spark: SparkSession, root: str, k: int = 3, seed: int = 42, m
     train = split_rows(spark, root, "train")
     parts = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, 0.2, seed).persist()
     tune_rows = parts.where(F.col("split") == "train").drop("split")
-    results = TU.search(tune_rows, features, TU.grid(GRID_SPACE), SEARCH_BASE, LABEL, KEY, k)
-    best = replace(SEARCH_BASE, **results[0]["params"])
+    results = TU.search(tune_rows, features, TU.grid(TUNE_SPACE), TUNE_BASE, LABEL, KEY, k)
+    best = replace(TUNE_BASE, **results[0]["params"])
     stopped, kept = TU.early_stopping(
         train, split_rows(spark, root, "test"), features, LABEL, KEY, best, max_rounds, patience, 0.2, seed
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from propensia.ml import models as ML
 from propensia.ml import tuning as TU
 from propensia.operators.metrics import ranking_metrics
+from propensia.plans import modeling
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,33 @@ def test_boosted_staged_margins_match_final_and_find_signal(spark, planted):
     scored = ML.score(model, planted, ["account_id", "has_done_upselling"]).withColumnRenamed("has_done_upselling", "label")
     auc = ranking_metrics(scored.withColumn("g", F.lit(1)), ["g"]).first().roc_auc
     assert auc > 0.75
+
+
+def test_search_fits_once_for_all_numbers_of_trees(planted, monkeypatch):
+    candidates = [{"trees": 2}, {"trees": 5}, {"trees": 2, "max_depth": 2}]
+    base, fits, fit = ML.BoostedSettings(), [], TU.train_boosted
+    alone = {i: TU.search(planted, FEATURES, [c], base, k=2)[0] for i, c in enumerate(candidates[:2])}
+    monkeypatch.setattr(TU, "train_boosted", lambda *args: fits.append(args[-1].trees) or fit(*args))
+    together = {r["candidate"]: r for r in TU.search(planted, FEATURES, candidates, base, k=2)}
+    assert sorted(fits) == [2, 2, 5, 5] and len(together) == 3
+    for i, r in alone.items():
+        assert (together[i]["mean_auc"], together[i]["train_auc"]) == pytest.approx((r["mean_auc"], r["train_auc"]), abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    "query, settings, trees, folds",
+    [("grid_search_boosted", 243, {150}, 5), ("random_search_boosted", 50, {100, 150, 200, 300}, 5), ("tune_then_stop", 72, {100}, 3)],
+)
+def test_searches_cover_their_whole_space(spark, planted, monkeypatch, query, settings, trees, folds):
+    class Searched(Exception):
+        pass
+
+    def search(train, features, candidates, base, label, key, k, **_):
+        raise Searched(len(candidates), {c.get("trees", base.trees) for c in candidates}, k)
+
+    monkeypatch.setattr(modeling, "split_rows", lambda *_: planted)
+    monkeypatch.setattr(modeling, "_features", lambda: FEATURES)
+    monkeypatch.setattr(TU, "search", search)
+    with pytest.raises(Searched) as found:
+        getattr(modeling, query)(spark, "unused")
+    assert found.value.args == (settings, trees, folds)
