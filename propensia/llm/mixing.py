@@ -7,8 +7,8 @@ targets).  A source's n-th block in the mix is found through a pseudorandom perm
 its block numbers, a new one for every pass over the source, so all blocks are used
 equally often, give or take one.  The same seed gives the same mix.
 
-Null and empty texts have size 0 and nothing is taken from them.  Rows without an id take
-no part.  A null source is a source of its own.
+Null and empty texts have size 0 and nothing is taken from them.  Rows are told apart by a
+number, so ids may be null.  A null source is a source of its own.
 """
 
 from __future__ import annotations
@@ -91,24 +91,29 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: in
     return spark.createDataFrame(table, plan), spark.createDataFrame(shards, "draw int, source_no int, first long, n long")
 
 
-def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The measured documents (doc_id, size, source_size, target), and what the mix takes.
+def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The measured documents (row, doc_id, size, source_size, target), and what the mix takes.
 
-    The second table has a row for each part of a document in a block of the mix: doc_id,
-    pass, at (first word) and n (words).
+    The second table has a row for each part of a document in a block of the mix: row, pass,
+    at (first word) and n (words).  ``row`` names a column that numbers the rows; without it,
+    they are numbered here.
     """
     measured = stored(
-        docs.filter(F.col(key).isNotNull()).select(
-            F.col(key).cast("long").alias("doc_id"), F.col(source).cast("string").alias("source"), F.size(words(F.col(text))).cast("long").alias("size")
+        docs.select(
+            (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
+            F.col(key).cast("long").alias("doc_id"),
+            F.col(source).cast("string").alias("source"),
+            F.size(words(F.col(text))).cast("long").alias("size"),
         ),
         "sizes",
     )
     sources, shards = source_plan(measured.groupBy("source").agg(F.sum("size").alias("source_size")), seed=seed)
     measured = measured.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    placed = running_start(measured, "source_no", F.col("size"), ["doc_id"], "start").filter("size > 0")
+    nameless = measured.withColumn("nameless", F.when(F.col("doc_id").isNull(), F.col("row")))
+    placed = running_start(nameless, "source_no", F.col("size"), ["doc_id", "nameless"], "start").filter("size > 0")
     parts = placed.withColumn(
         "block", F.explode(F.sequence(F.expr("start div block_words"), F.expr("(start + size - 1) div block_words")))
-    ).select("doc_id", "source_no", "block", "start", "size", "block_words")
+    ).select("row", "source_no", "block", "start", "size", "block_words")
 
     @F.pandas_udf("long")
     def shuffled(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
@@ -127,8 +132,8 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
     )
     begin = F.greatest("start", F.col("block") * F.col("block_words"))
     end = F.least(F.col("start") + F.col("size"), F.col("block") * F.col("block_words") + F.col("most"))
-    taken = slots.join(parts, ["source_no", "block"]).select("doc_id", "pass", (begin - F.col("start")).alias("at"), (end - begin).alias("n"))
-    return measured.select("doc_id", "size", "source_size", "target"), taken.filter("n > 0")
+    taken = slots.join(parts, ["source_no", "block"]).select("row", "pass", (begin - F.col("start")).alias("at"), (end - begin).alias("n"))
+    return measured.select("row", "doc_id", "size", "source_size", "target"), taken.filter("n > 0")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
@@ -137,8 +142,9 @@ def mixed_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", so
     A pass that takes a whole document gives its row unchanged; other rows hold a part of
     the text, in a column of the same name.
     """
-    parts, spans = free_name("parts", docs.columns), free_name("doc", docs.columns)
-    taken = mix(docs, text, key, source)[1].groupBy(F.col("doc_id").alias(spans)).agg(
+    parts, row = free_name("parts", docs.columns), free_name("row", docs.columns)
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    taken = mix(numbered, text, key, source, row=row)[1].groupBy(F.col("row").alias(row)).agg(
         F.array_sort(F.collect_list(F.struct("pass", "at", "n"))).alias(parts)
     )
 
@@ -146,7 +152,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", so
     def extract(texts: pd.Series, taken: pd.Series) -> pd.Series:
         return pd.Series([list(_runs(value, rows)) for value, rows in zip(texts, taken)], dtype=object)
 
-    joined = docs.join(taken, docs[key] == F.col(spans))
+    joined = numbered.join(taken, row)
     return joined.withColumn(text, F.explode(extract(F.col(text), F.col(parts)))).select(*docs.columns)
 
 

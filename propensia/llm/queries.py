@@ -79,8 +79,8 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     measured, parts = mixing.mix(_table(spark, folder, "documents"))
-    taken = parts.groupBy("doc_id").agg(F.sum("n").alias("taken"))
-    return measured.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+    taken = parts.groupBy("row").agg(F.sum("n").alias("taken"))
+    return measured.join(taken, "row", "left").drop("row").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

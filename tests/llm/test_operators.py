@@ -166,10 +166,10 @@ def test_targets_and_permutation():
 
 def test_mix_meets_its_targets(docs, empty):
     measured, taken = mixing.mix(docs)
-    sizes = {r.doc_id: r for r in measured.collect()}
+    sizes = {r.row: r for r in measured.collect()}
     words = Counter()
     for r in taken.collect():
-        words[r.doc_id] += r.n
+        words[r.row] += r.n
     assert all(n <= 3 * sizes[i]["size"] for i, n in words.items())
     for target in {r.target for r in sizes.values()}:
         assert sum(words[i] for i, r in sizes.items() if r.target == target) == pytest.approx(target, abs=mixing.BLOCK_WORDS)
@@ -179,6 +179,15 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * 300, "s", "x") for i in range(10)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert [r.size for r in mixing.mix(docs)[0].collect()] == [300] * 10
+    mixed = mixing.mixed_documents(docs).collect()
+    assert Counter(word for r in mixed for word in r.text.split()) == {f"w{i}": 300 for i in range(10)}
+    assert all(r.doc_id == (None if int(r.text.split()[0][1:]) % 2 else int(r.text.split()[0][1:])) for r in mixed)
+
+
 def test_packed_sequences_hold_every_document(docs, rows, empty):
     model = tokenizer("word_bpe_49k.json")
     packed = packing.pack(packing.pieces(docs, model, end_id=0, length=256), room=256)
