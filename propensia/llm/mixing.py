@@ -5,7 +5,8 @@ series of output shards.  Each shard draws how many blocks it takes from each so
 (multinomially, given what is left of every source's target, so that the totals meet the
 targets).  A source's n-th block in the mix is found through a pseudorandom permutation of
 its block numbers, a new one for every pass over the source, so all blocks are used
-equally often, give or take one.  The same seed gives the same mix.
+equally often, give or take one.  A shard's blocks are shuffled the same way.  The same seed
+gives the same mix.
 
 Null and empty texts have size 0 and nothing is taken from them.  Rows are told apart by a
 number, so ids may be null.  A null source is a source of its own.
@@ -82,20 +83,22 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: in
         (i, row.source, size[i], share[i], length[i], blocks[i], int(slots[i]), (rest[i] - 1) % length[i] + 1 if rest[i] else length[i])
         for i, row in enumerate(rows)
     ]
-    draw, left, used, shards = np.random.default_rng(seed), slots.copy(), np.zeros_like(slots), []
+    draw, left, used, shards, shard = np.random.default_rng(seed), slots.copy(), np.zeros_like(slots), [], 0
     while left.sum():
         taken = draw.multivariate_hypergeometric(left, min(SHARD_BLOCKS, int(left.sum())), method="marginals")
-        shards += [(len(shards), int(i), int(used[i]), int(taken[i])) for i in np.flatnonzero(taken)]
+        begin = np.cumsum(taken) - taken
+        shards += [(shard, int(i), int(used[i]), int(taken[i]), int(begin[i]), int(taken.sum())) for i in np.flatnonzero(taken)]
+        shard += 1
         left, used = left - taken, used + taken
     plan = "source_no int, source string, source_size long, target double, block_words long, n_blocks long, n_slots long, last_words long"
-    return spark.createDataFrame(table, plan), spark.createDataFrame(shards, "draw int, source_no int, first long, n long")
+    return spark.createDataFrame(table, plan), spark.createDataFrame(shards, "shard int, source_no int, first long, n long, begin long, shard_blocks long")
 
 
 def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 7, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The measured documents (row, doc_id, size, source_size, target), and what the mix takes.
 
-    The second table has a row for each part of a document in a block of the mix: row, pass,
-    at (first word) and n (words).  ``row`` names a column that numbers the rows; without it,
+    The second table has a row for each part of a document in a block of the mix: row, shard,
+    place (the block's, from 0 in the whole mix), pass, at (first word) and n (words).  ``row`` names a column that numbers the rows; without it,
     they are numbered here.
     """
     measured = stored(
@@ -125,6 +128,8 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
         .withColumn("pass", F.expr("rank div n_blocks"))
         .select(
             "source_no",
+            "shard",
+            (F.col("shard").cast("long") * SHARD_BLOCKS + shuffled(F.expr("begin + rank - first"), "shard_blocks", F.col("shard").cast("long") + seed)).alias("place"),
             "pass",
             shuffled(F.col("rank") % F.col("n_blocks"), "n_blocks", F.col("pass") * 1_000_003 + F.col("source_no") + seed).alias("block"),
             F.when(F.col("rank") == F.col("n_slots") - 1, F.col("last_words")).otherwise(F.col("block_words")).alias("most"),
@@ -132,37 +137,44 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
     )
     begin = F.greatest("start", F.col("block") * F.col("block_words"))
     end = F.least(F.col("start") + F.col("size"), F.col("block") * F.col("block_words") + F.col("most"))
-    taken = slots.join(parts, ["source_no", "block"]).select("row", "pass", (begin - F.col("start")).alias("at"), (end - begin).alias("n"))
+    taken = slots.join(parts, ["source_no", "block"]).select("row", "shard", "place", "pass", (begin - F.col("start")).alias("at"), (end - begin).alias("n"))
     return measured.select("row", "doc_id", "size", "source_size", "target"), taken.filter("n > 0")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The mix as rows of ``docs``: one for each unbroken part of a document that a pass takes.
+    """The mix as rows of ``docs``: one for each unbroken part of a document that a pass takes for a shard.
 
+    Rows are in the order of the mix, shard by shard, so any stretch of them is mixed.
     A pass that takes a whole document gives its row unchanged; other rows hold a part of
     the text, in a column of the same name.
     """
     parts, row = free_name("parts", docs.columns), free_name("row", docs.columns)
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    taken = mix(numbered, text, key, source, row=row)[1].groupBy(F.col("row").alias(row)).agg(
-        F.array_sort(F.collect_list(F.struct("pass", "at", "n"))).alias(parts)
+    taken = stored(mix(numbered, text, key, source, row=row)[1], "mix")
+    n_blocks = taken.agg(F.coalesce(F.max("place") + 1, F.lit(1))).first()[0]
+    taken = taken.groupBy(F.col("row").alias(row)).agg(
+        F.array_sort(F.collect_list(F.struct("shard", "pass", "at", "n", "place"))).alias(parts)
     )
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<struct<text:string,place:long>>")
     def extract(texts: pd.Series, taken: pd.Series) -> pd.Series:
         return pd.Series([list(_runs(value, rows)) for value, rows in zip(texts, taken)], dtype=object)
 
-    joined = numbered.join(taken, row)
-    return joined.withColumn(text, F.explode(extract(F.col(text), F.col(parts)))).select(*docs.columns)
+    # Partitions are equal stretches of the mix, so their number doesn't change its order.
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.col(f"`{parts}`.place")
+    mixed = numbered.join(taken, row).withColumn(parts, F.explode(extract(F.col(text), F.col(parts)))).withColumn(text, F.col(f"`{parts}`.text"))
+    placed = mixed.repartitionById(n_parts, F.floor(place * n_parts / n_blocks).cast("int")).sortWithinPartitions(place, row)
+    return placed.select(*docs.columns)
 
 
-def _runs(text: str, taken: list[dict]) -> Iterator[str]:
-    runs: list[list[int]] = []
+def _runs(text: str, taken: list[dict]) -> Iterator[dict]:
+    runs: list[list] = []
     for part in taken:
-        if runs and runs[-1][0] == part["pass"] and runs[-1][2] == part["at"]:
+        if runs and runs[-1][0] == (part["shard"], part["pass"]) and runs[-1][2] == part["at"]:
             runs[-1][2] += part["n"]
         else:
-            runs.append([part["pass"], part["at"], part["at"] + part["n"]])
+            runs.append([(part["shard"], part["pass"]), part["at"], part["at"] + part["n"], part["place"]])
     places = [match.span() for match in WORD.finditer(text)]
-    for _, first, end in runs:
-        yield text if end - first == len(places) else text[places[first][0] : places[end - 1][1]]
+    for _, first, end, place in runs:
+        yield {"text": text if end - first == len(places) else text[places[first][0] : places[end - 1][1]], "place": place}

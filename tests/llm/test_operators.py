@@ -179,6 +179,15 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_each_shard_of_the_mix_holds_its_drawn_counts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 8)
+    docs = spark.createDataFrame([(i, "w " * mixing.BLOCK_WORDS, "ab"[i % 2], "x") for i in range(40)], DOCS)
+    sizes = spark.createDataFrame([(s, 20 * mixing.BLOCK_WORDS) for s in "ab"], "source string, source_size long")
+    drawn = {(r.shard, "ab"[r.source_no]): r.n for r in mixing.source_plan(sizes)[1].collect()}
+    mixed = mixing.mixed_documents(docs).collect()
+    assert Counter((at // 8, r.source) for at, r in enumerate(mixed)) == drawn
+
+
 def test_mix_takes_documents_without_an_id(spark):
     rows = [(None if i % 2 else i, f"w{i} " * 300, "s", "x") for i in range(10)]
     docs = spark.createDataFrame(rows, DOCS)
