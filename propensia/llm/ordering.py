@@ -1,0 +1,25 @@
+"""Positions in a global order, without sorting in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+from propensia.llm.columns import free_name
+from propensia.llm.scratch import stored
+
+
+def numbered(rows: DataFrame, order: list[Column | str], into: str) -> DataFrame:
+    """``rows`` with their position from 0 in the given order, as column ``into``.
+
+    Ranges of the order are sorted apart from each other; a row's position is its place in
+    its range plus the rows in the ranges before it.  Spark samples ``rows`` to find the
+    ranges, so they should be cheap to read.
+    """
+    at, part = free_name("_at", rows.columns), free_name("_part", rows.columns)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(at, F.monotonically_increasing_id())
+    ranges = stored(ranges, "ordered").withColumn(part, F.shiftright(at, 33))
+    sizes = ranges.groupBy(part).agg(F.count("*").alias("n"))
+    before = sizes.select(part, F.expr(f"sum(n) OVER (ORDER BY {part}) - n").alias("n"))
+    # One row for each task that wrote a range.
+    placed = ranges.join(F.broadcast(before.withColumnRenamed("n", into + "_")), part)
+    return placed.withColumn(into, F.col(into + "_") + F.col(at).bitwiseAND(F.lit((1 << 33) - 1))).drop(part, at, into + "_")

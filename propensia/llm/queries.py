@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from propensia.llm import (
+    divergence,
     embedding_dedup,
+    histogram_packing,
+    importance,
     language_model,
     mixing,
     packing,
@@ -19,7 +22,7 @@ from propensia.llm import (
     warc,
 )
 from propensia.llm.columns import words
-from propensia.llm.scratch import new_folder
+from propensia.llm.scratch import new_folder, stored
 from propensia.plans.store import location
 
 
@@ -107,3 +110,29 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def full_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands when all training sequences of 2,048 tokens are full."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    packed = histogram_packing.pack(histogram_packing.encoded(docs, _tokenizer("word_bpe_49k.json"), end_id=1), room=2048)
+    pieces = packed.select(
+        "doc_id",
+        (F.octet_length("ids") / histogram_packing.ID.itemsize).cast("long").alias("doc_tokens"),
+        F.explode(F.arrays_zip("pieces", histogram_packing.checksums(F.col("ids"), F.col("pieces")).alias("ids_crc32"))).alias("found"),
+    )
+    return pieces.select(
+        "doc_id", "found.pieces.start", "found.pieces.length", "found.ids_crc32", "doc_tokens", "found.pieces.sequence_id", "found.pieces.offset"
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    docs, target = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark")
+    scored = stored(importance.scored(docs, target).drop("text"), "importance")
+    return importance.draw(scored, percent=5).select("doc_id", "importance.n_features", "importance.weight", "importance.score", "rank")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and each source's most telling words."""
+    return divergence.audit(_table(spark, folder, "documents"))
