@@ -76,8 +76,8 @@ def _run(counts: dict, docs: dict, shards: int) -> Iterator[tuple]:
             yield shard, lang, terms[0], terms, sources, n, seen
 
 
-def index(docs: DataFrame, shards: int) -> DataFrame:
-    """Runs of postings of ``docs`` (text, lang, source), as ``CHUNKS``."""
+def index(docs: DataFrame, shards: int, most_postings: int = POSTINGS) -> DataFrame:
+    """Runs of postings of ``docs`` (text, lang, source), as ``CHUNKS``; a task holds about ``most_postings`` at a time."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -106,7 +106,7 @@ def index(docs: DataFrame, shards: int) -> DataFrame:
                 seen[group].update(distinct)
                 held += len(found)
                 read += len(text)
-                if held >= POSTINGS or read >= TEXT:
+                if held >= most_postings or read >= TEXT:
                     yield from spill()
                     held = read = 0
         yield from spill()
@@ -141,7 +141,7 @@ def _pop(heap: list[tuple]) -> Iterator[tuple[str, str, str, int, int]]:
         heapq.heapreplace(heap, (lang, *following[:2], number, *following[2:], rest))
 
 
-def frequencies(docs: DataFrame, least_docs: int = 10) -> DataFrame:
+def frequencies(docs: DataFrame, least_docs: int = 10, most_postings: int = POSTINGS) -> DataFrame:
     """``lang, term, sources, counts`` of the terms in at least ``least_docs`` documents of their language."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -168,7 +168,7 @@ def frequencies(docs: DataFrame, least_docs: int = 10) -> DataFrame:
         while block := [row for _, row in zip(range(10_000), rows)]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*block), types)], ["lang", "term", "sources", "counts"])
 
-    runs = index(docs, shards).repartitionById(shards, F.col("shard")).sortWithinPartitions("lang", "first")
+    runs = index(docs, shards, most_postings).repartitionById(shards, F.col("shard")).sortWithinPartitions("lang", "first")
     return runs.drop("shard").mapInArrow(merge, "lang string, term string, sources array<string>, counts array<long>")
 
 
