@@ -13,7 +13,7 @@ window over a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,9 +48,14 @@ def score_counts(scored: DataFrame, group: list[str] = GROUP) -> DataFrame:
     )
 
 
-def threshold_counts(scored: DataFrame, group: list[str] = GROUP, with_next: bool = False) -> DataFrame:
-    """Per group and distinct score: pos, neg and cumulative tp, fp from the top."""
-    counts = quantile_buckets(score_counts(scored, group), "score")
+def threshold_counts(scored: DataFrame, group: list[str] = GROUP, with_next: bool = False, bucket: Column | None = None) -> DataFrame:
+    """Per group and distinct score: pos, neg and cumulative tp, fp from the top.
+
+    ``bucket`` is an integer that never falls as scores rise and that parts them evenly; by
+    default scores are parted at their approximate quantiles.
+    """
+    counts = score_counts(scored, group)
+    counts = quantile_buckets(counts, "score") if bucket is None else counts.withColumn("_bucket", bucket.cast("int"))
     ran = running_totals(counts, group, "score", ["pos", "neg"], descending=True, next_cols=["pos", "neg"] if with_next else None)
     out = ran.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").drop("_bucket")
     return out
@@ -60,9 +65,9 @@ def group_totals(counts: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
-def ranking_metrics(scored: DataFrame, group: list[str] = GROUP) -> DataFrame:
-    """Exact ROC-AUC (ties count half) and step-wise average precision per group."""
-    tc = threshold_counts(scored, group)
+def ranking_metrics(scored: DataFrame, group: list[str] = GROUP, bucket: Column | None = None) -> DataFrame:
+    """Exact ROC-AUC (ties count half) and step-wise average precision per group; for ``bucket`` see ``threshold_counts``."""
+    tc = threshold_counts(scored, group, bucket=bucket)
     sums = tc.groupBy(*group).agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),

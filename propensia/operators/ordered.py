@@ -23,9 +23,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from propensia.session import stored
+
 DEFAULT_BUCKETS = 256
 
 
+def numbered(rows: DataFrame, order: list[Column | str], into: str) -> DataFrame:
+    """``rows`` with their position from 0 in the given order, as column ``into``.
+
+    Ranges of the order are sorted apart from each other; a row's position is its place in
+    its range plus the rows in the ranges before it.  Spark samples ``rows`` to find the
+    ranges, so they should be cheap to read.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(into, F.monotonically_increasing_id())
+    ranges, part = stored(ranges, "ordered"), F.shiftright(F.col(into), 33)
+    sizes = ranges.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    # One row for each task that wrote a range.
+    before = F.broadcast(sizes.select(F.col("part").alias(f"{into}_part"), F.expr("sum(n) OVER (ORDER BY part) - n").alias(f"{into}_before")))
+    placed = ranges.join(before, part == F.col(f"{into}_part"))
+    position = F.col(f"{into}_before") + F.col(into).bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(into, position).drop(f"{into}_part", f"{into}_before")
+
+
 def quantile_buckets(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS, out: str = "_bucket") -> DataFrame:
     """Add an integer bucket column that increases with ``column``.
 

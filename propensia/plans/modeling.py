@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import asdict, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,12 @@ from pyspark.sql import types as T
 from propensia.ml import models as ML
 from propensia.ml import tuning as TU
 from propensia.functions.hashing import uniform_sql
+from propensia.ml.boosting import Forest
 from propensia.ml.scaling import fit_scaling, scaled_name, scaling_transformer
 from propensia.operators import features as FE
+from propensia.operators import metrics as M
 from propensia.operators.metrics import ranking_metrics
+from propensia.operators.ordered import numbered
 from propensia.operators import stratify as ST
 from propensia.operators.stratify import class_weights as class_weight_table
 from propensia.operators.stratify import stratified_split
@@ -37,15 +40,15 @@ LOG = logging.getLogger(__name__)
 LABEL = "has_done_upselling"
 KEY = "account_id"
 
-_written: dict[str, DataFrame] = {}
+_written: dict[tuple[str, str], DataFrame] = {}
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """The model input, written once per session and input folder."""
-    path = store.location(spark, root, "model_input")
-    if path not in _written:
-        _written[path] = feature_jobs.write_model_input(spark, root)
-    return _written[path]
+    known = spark.sparkContext.applicationId, store.location(spark, root, "model_input")
+    if known not in _written:
+        _written[known] = feature_jobs.write_model_input(spark, root)
+    return _written[known]
 
 
 def recorded_splits(score_log: DataFrame) -> DataFrame:
@@ -151,14 +154,35 @@ def _model_path(spark: SparkSession, root: str, name: str) -> str:
     return store.location(spark, root, "models", name)
 
 
-def _load_or_fit(spark: SparkSession, root: str, name: str, fit) -> PipelineModel:
-    path = _model_path(spark, root, name)
+def save_forest(spark: SparkSession, path: str, forest: Forest) -> None:
+    """Save a boosted model as a table of its nodes, with its features and settings."""
+    nodes = spark.createDataFrame(forest.nodes).withColumns(
+        {"features": F.lit(json.dumps(forest.features)), "settings": F.lit(json.dumps(asdict(forest.settings)))}
+    )
+    store.write_table(nodes.coalesce(1), path)  # a few nodes for each tree
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """The newest boosted model saved at ``path``; ``FileNotFoundError`` if there is none."""
+    nodes = store.read_table(spark, path).orderBy("tree", "node").toPandas()
+    features, settings = json.loads(nodes["features"][0]), ML.BoostedSettings(**json.loads(nodes["settings"][0]))
+    return Forest(features, settings, nodes.drop(columns=["features", "settings"]))
+
+
+def stored_forest(spark: SparkSession, path: str, fit: Callable[[], Forest]) -> Forest:
+    """The boosted model at ``path``; fitted and saved there first when missing."""
     try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = fit()
-        model.write().overwrite().save(path)
-        return model
+        return load_forest(spark, path)
+    except FileNotFoundError:
+        save_forest(spark, path, fit())
+        return load_forest(spark, path)
+
+
+def stored_logistic(spark: SparkSession, path: str, fit: Callable[[], ML.LogisticFit]) -> ML.LogisticFit:
+    """The logistic model at ``path``; fitted and saved there first when missing or incomplete."""
+    if not store.exists(spark, f"{path}_coefficients/_SUCCESS"):  # written last
+        ML.save_logistic(fit(), path)
+    return ML.load_logistic(path)
 
 
 def fit_logistic(spark: SparkSession, root: str, settings: ML.LogisticSettings | None = None) -> ML.LogisticFit:
@@ -189,13 +213,7 @@ def cross_validate_logistic(spark: SparkSession, root: str, k: int = 5, seed: in
 
 def logistic_model(spark: SparkSession, root: str) -> ML.LogisticFit:
     """The stored logistic model, fitted and stored first when missing."""
-    path = _model_path(spark, root, "logistic")
-    try:
-        return ML.load_logistic(path)
-    except Exception:
-        fit = fit_logistic(spark, root)
-        ML.save_logistic(fit, path)
-        return fit
+    return stored_logistic(spark, _model_path(spark, root, "logistic"), lambda: fit_logistic(spark, root))
 
 
 def score_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -209,26 +227,25 @@ def score_accounts(spark: SparkSession, root: str) -> DataFrame:
 # --- boosted trees ---------------------------------------------------------------------
 
 
-def fit_boosted(spark: SparkSession, root: str, settings: ML.BoostedSettings | None = None) -> PipelineModel:
-    return ML.train_boosted(split_rows(spark, root, "train"), _features(), LABEL, settings)
-
-
-def boosted_model(spark: SparkSession, root: str) -> PipelineModel:
-    return _load_or_fit(spark, root, "boosted", lambda: fit_boosted(spark, root))
+def boosted_model(spark: SparkSession, root: str, name: str = "boosted") -> Forest:
+    """A stored boosted model, one of ``BOOSTED``; fitted and stored first when missing."""
+    path = _model_path(spark, root, name)
+    try:
+        return load_forest(spark, path)
+    except FileNotFoundError:
+        BOOSTED[name](spark, root)
+        return load_forest(spark, path)
 
 
-def _split_scores(model: PipelineModel, spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for split in ("train", "test"):
-        rows = split_rows(spark, root, split)
-        parts.append(ML.score(model, rows, [KEY, LABEL]).withColumn("split", F.lit(split)))
-    return parts[0].unionByName(parts[1])
+def _split_scores(model: Forest | ML.LogisticFit, spark: SparkSession, root: str) -> DataFrame:
+    splits = recorded_splits(tables.score_log(spark, root)).where(F.col("split").isin("train", "test"))
+    return ML.score(model, model_rows(spark, root).join(splits, KEY), [KEY, LABEL, "split"])
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the weighted boosted trees; judge them on the recorded splits."""
-    model = fit_boosted(spark, root)
-    model.write().overwrite().save(_model_path(spark, root, "boosted"))
+    model = ML.train_boosted(split_rows(spark, root, "train"), _features(), LABEL)
+    save_forest(spark, _model_path(spark, root, "boosted"), model)
     scored = store.write_table(
         _split_scores(model, spark, root).select(F.lit("boosted").alias("model"), "split", KEY, F.col(LABEL).alias("label"), "score"),
         store.location(spark, root, "scored_boosted"),
@@ -237,21 +254,26 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return m.select("split", (F.col("P") + F.col("N")).alias("rows"), F.col("P").alias("positives"), "roc_auc", "average_precision")
 
 
+def score_accounts_boosted(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's upsell probability under the stored boosted trees, ranked from the highest down."""
+    scored = ML.score(boosted_model(spark, root), model_rows(spark, root), [KEY, LABEL])
+    ranked = numbered(scored, [F.desc("score"), F.asc(KEY)], "rank").withColumn("rank", F.col("rank") + 1)
+    return store.write_table(ranked.select(KEY, "score", "predicted", LABEL, "rank"), store.location(spark, root, "ranked_boosted"))
+
+
 def cross_validate_boosted(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Per-fold exact ROC-AUC and average precision of the boosted trees."""
     train = split_rows(spark, root, "train")
-    scores = TU.fold_scores(train, lambda d: ML.train_boosted(d, _features(), LABEL), _features(), LABEL, KEY, k, seed)
-    per_fold = TU.fold_metrics(scores).where(F.col("part") == "valid")
-    return TU.summarize_folds(per_fold)
+    return TU.summarize_folds(TU.boosted_folds(train, _features(), LABEL, KEY, None, k, seed))
 
 
 def early_stopping_boosted(spark: SparkSession, root: str, max_rounds: int = 500, patience: int = 30) -> DataFrame:
     """Best round, its validation AUC, rounds grown and the kept model's test AUC."""
     result, kept = TU.early_stopping(
         split_rows(spark, root, "train"), split_rows(spark, root, "test"), _features(), LABEL, KEY,
-        ML.BoostedSettings(), max_rounds, patience,
+        ML.BoostedSettings(max_depth=4), max_rounds, patience,
     )
-    kept.write().overwrite().save(_model_path(spark, root, "boosted_early_stopped"))
+    save_forest(spark, _model_path(spark, root, "early_stopping"), kept)
     schema = "best_round int, best_val_auc double, rounds_trained int, test_roc_auc double"
     return spark.createDataFrame([(result["best_round"], result["best_val_auc"], result["rounds_trained"], result["test_roc_auc"])], schema)
 
@@ -274,8 +296,9 @@ RANDOM_SPACE = {
 }
 #: Searched before early stopping, which then finds the number of trees.
 TUNE_SPACE = GRID_SPACE | {"row_subsample": [0.7, 0.8], "feature_subsample": [0.7, 0.8], "learning_rate": [0.05, 0.1]}
-SEARCH_BASE = ML.BoostedSettings(trees=150)
-TUNE_BASE = ML.BoostedSettings(trees=100)
+#: Searches vary the least number of rows, so the Hessian sum hardly limits nodes there.
+SEARCH_BASE = ML.BoostedSettings(trees=150, min_hessian=1.0)
+TUNE_BASE = ML.BoostedSettings(trees=100, min_hessian=1.0)
 
 SEARCH_SCHEMA = T.StructType(
     [
@@ -291,7 +314,7 @@ SEARCH_SCHEMA = T.StructType(
 )
 
 
-def _test_auc(model: PipelineModel, spark: SparkSession, root: str) -> float | None:
+def _test_auc(model: Forest, spark: SparkSession, root: str) -> float | None:
     scored = ML.score(model, split_rows(spark, root, "test"), [KEY, LABEL]).withColumnRenamed(LABEL, "label").withColumn("g", F.lit(1))
     return ranking_metrics(scored, ["g"]).first()["roc_auc"]
 
@@ -299,7 +322,7 @@ def _test_auc(model: PipelineModel, spark: SparkSession, root: str) -> float | N
 def _search_report(spark: SparkSession, root: str, results: list[dict], name: str, folds_train: DataFrame) -> DataFrame:
     best = results[0]
     refit = ML.train_boosted(folds_train, _features(), LABEL, replace(SEARCH_BASE, **best["params"]))
-    refit.write().overwrite().save(_model_path(spark, root, name))
+    save_forest(spark, _model_path(spark, root, name), refit)
     test_auc = _test_auc(refit, spark, root)
     rows = [
         (
@@ -315,74 +338,82 @@ def grid_search_boosted(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     """Every setting of the grid, ranked by mean cross-validated ROC-AUC; the best refitted."""
     train = split_rows(spark, root, "train")
     results = TU.search(train, _features(), TU.grid(GRID_SPACE), SEARCH_BASE, LABEL, KEY, k)
-    return _search_report(spark, root, results, "boosted_grid_best", train)
+    return _search_report(spark, root, results, "grid_search", train)
 
 
 def random_search_boosted(spark: SparkSession, root: str, n_iter: int = 50, k: int = 5, seed: int = 42) -> DataFrame:
     """Seeded random settings, ranked by mean cross-validated ROC-AUC; the best refitted."""
     train = split_rows(spark, root, "train")
     candidates = TU.random_candidates(RANDOM_SPACE, n_iter, seed)
-    results = TU.search(train, _features(), candidates, SEARCH_BASE, LABEL, KEY, k, parallelism=8)
-    return _search_report(spark, root, results, "boosted_random_best", train)
+    results = TU.search(train, _features(), candidates, SEARCH_BASE, LABEL, KEY, k)
+    return _search_report(spark, root, results, "random_search", train)
 
 
 def tune_then_stop(spark: SparkSession, root: str, k: int = 3, seed: int = 42, max_rounds: int = 500, patience: int = 30) -> DataFrame:
     """Grid search on 80% of training rows, then early stopping of the winner on the rest."""
     features = _features()
     train = split_rows(spark, root, "train")
-    parts = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, 0.2, seed).persist()
+    parts = stratified_split(train.select(KEY, LABEL, *features), KEY, LABEL, 0.2, seed)
     tune_rows = parts.where(F.col("split") == "train").drop("split")
     results = TU.search(tune_rows, features, TU.grid(TUNE_SPACE), TUNE_BASE, LABEL, KEY, k)
     best = replace(TUNE_BASE, **results[0]["params"])
     stopped, kept = TU.early_stopping(
         train, split_rows(spark, root, "test"), features, LABEL, KEY, best, max_rounds, patience, 0.2, seed
     )
-    parts.unpersist()
-    kept.write().overwrite().save(_model_path(spark, root, "boosted_tuned"))
+    save_forest(spark, _model_path(spark, root, "tune_then_stop"), kept)
     row = (json.dumps(results[0]["params"], sort_keys=True), results[0]["mean_auc"], stopped["best_round"], stopped["best_val_auc"],
            stopped["rounds_trained"], stopped["test_roc_auc"])
     schema = "params string, cv_roc_auc double, best_round int, best_val_auc double, rounds_trained int, test_roc_auc double"
     return spark.createDataFrame([row], schema)
 
 
-# --- explanations ----------------------------------------------------------------------
+#: Boosted models that are kept, with the job that fits each.
+BOOSTED = {
+    "boosted": train_boosted_trees,
+    "early_stopping": early_stopping_boosted,
+    "grid_search": grid_search_boosted,
+    "random_search": random_search_boosted,
+    "tune_then_stop": tune_then_stop,
+}
 
 
-def tree_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised importances of the stored boosted models, ranked per model."""
-    features = _features()
-    rows = ML.tree_importances(boosted_model(spark, root), features, "boosted")
-    try:
-        early = PipelineModel.load(_model_path(spark, root, "boosted_early_stopped"))
-    except Exception:
-        early = None
-    if early is not None:
-        rows += ML.tree_importances(early, features, "boosted_early_stopped")
-    table = spark.createDataFrame(rows, "model string, feature string, importance double")
-    from pyspark.sql.window import Window
+# --- the models side by side -----------------------------------------------------------
+
 
-    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
-    return table.withColumn("rank", F.row_number().over(w))
+def tree_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised importances of all boosted models, ranked per model."""
+    rows = []
+    for name in BOOSTED:
+        found = sorted(ML.tree_importances(boosted_model(spark, root, name), name), key=lambda row: (-row[2], row[1]))
+        rows += [(*row, rank) for rank, row in enumerate(found, 1)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
 def model_params(spark: SparkSession, root: str) -> DataFrame:
-    """Settings of the stored logistic and boosted models as (model, param, value) text."""
-    logistic = logistic_model(spark, root).settings
-    gbt = boosted_model(spark, root).stages[-1]
-    rows = [
-        ("logistic", "regularisation_c", repr(float(logistic.regularisation_c))),
-        ("logistic", "penalty", "l2"),
-        ("logistic", "max_iterations", str(logistic.max_iterations)),
-        ("boosted", "trees", str(gbt.getNumTrees)),
-        ("boosted", "max_depth", str(gbt.getMaxDepth())),
-        ("boosted", "learning_rate", repr(gbt.getStepSize())),
-        ("boosted", "row_subsample", repr(gbt.getSubsamplingRate())),
-        ("boosted", "feature_subsample", gbt.getFeatureSubsetStrategy()),
-        ("boosted", "min_rows_per_node", str(gbt.getMinInstancesPerNode())),
-        ("boosted", "loss", gbt.getLossType()),
-    ]
+    """Settings of the logistic and all boosted models as (model, param, value) text."""
+    settings = {"logistic": logistic_model(spark, root).settings} | {name: boosted_model(spark, root, name).settings for name in BOOSTED}
+    rows = [(name, param, value) for name, found in settings.items() for param, value in found.as_params().items()]
     return spark.createDataFrame(rows, "model string, param string, value string")
 
 
+def compare_trained_models(spark: SparkSession, root: str) -> DataFrame:
+    """All models on the same training and test rows, ranked by a blend of test ROC-AUC, train-test gap and F1."""
+    models = {"logistic": logistic_model(spark, root)} | {name: boosted_model(spark, root, name) for name in BOOSTED}
+    scored = None
+    for name, model in models.items():
+        scores = _split_scores(model, spark, root).select(
+            KEY, F.lit(name).alias("model"), F.lit(1).alias("model_version"), "split", "score", F.current_timestamp().alias("scored_at"), F.col(LABEL).alias("label")
+        )
+        scored = scores if scored is None else scored.unionByName(scores)
+    scored = store.write_table(scored, store.location(spark, root, "scored_models"))
+    metrics = store.write_table(M.evaluate(scored), store.location(spark, root, "model_metrics"))
+    test = metrics.where(F.col("split") == "test").select(
+        "model", *(F.col(name).alias(f"test_{name}") for name in ("average_precision", "precision", "recall"))
+    )
+    ranked = M.leaderboard(metrics, "boosted", 1).join(test, "model").withColumn("train_roc_auc", F.col("gap") + F.col("test_roc_auc"))
+    names = ["train_roc_auc", "test_roc_auc", "gap", "test_average_precision", "test_precision", "test_recall", "test_f1", "overall", "auc_gain_pct", "rank"]
+    return store.write_table(ranked.select("model", *names), store.location(spark, root, "model_comparison"))
+
+
 def scaler(spark: SparkSession, root: str) -> SQLTransformer:
     return SQLTransformer.load(store.location(spark, root, "scaler"))

@@ -35,6 +35,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(version)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A digest of the files under ``paths`` (name, size and time of change) and of ``settings``."""
+    hadoop, found = spark.sparkContext._jvm.org.apache.hadoop.fs, []
+    for path in paths:
+        folder = hadoop.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr((sorted(found), settings)).encode()).hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of the table at ``path`` whose write has ended; ``FileNotFoundError`` if there is none."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs

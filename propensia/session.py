@@ -9,8 +9,9 @@ missing (for example in a local test session).
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.propensia.output.dir"
 
@@ -80,3 +81,10 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(_warehouse_dir(spark), "propensia")
     return os.path.join(base, *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read back, which ends its lineage."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
