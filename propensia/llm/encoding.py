@@ -3,6 +3,8 @@
 Most words of a corpus repeat, while a tokenizer treats each occurrence anew.  For
 tokenizers that always cut before a space, a text is encoded word by word and the ids
 of words seen before are reused; the result is the same as encoding the whole text.
+A new word of plain letters and punctuation is put together from those two in turn, since
+such tokenizers cut between them too.
 """
 
 from __future__ import annotations
@@ -11,20 +13,21 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from struct import pack
 
 import numpy as np
 
 #: White space at an end or in a run can join the next piece, so texts with such parts between spaces are encoded whole.
 IRREGULAR = re.compile(r"\A(?:\s|\Z)|\s\s|\s\Z")
-#: Words kept per process; 150 to 250 bytes each.
-KNOWN_WORDS = 1_000_000
+#: Latin letters, then punctuation that is in no contraction or special token; a line break and the same again may follow.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*))?")
+#: Words, and parts of words, kept per process; 150 to 250 bytes each.
+KNOWN_WORDS = 500_000
 #: Longer words are rare and are encoded each time.
 WORD_CHARS = 48
-#: Characters that are split into words at once.
-GROUP_CHARS = 500_000
 
 
 def cuts_before_spaces(config: dict) -> bool:
@@ -47,95 +50,120 @@ def version(path: str) -> str:
         return hashlib.sha256(file.read() + f"{library.__name__} {library.__version__}".encode()).hexdigest()[:16]
 
 
+def visible_bytes() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: printable ones as they are, the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + n) for n, byte in enumerate(others)}
+
+
+class Irregular(Exception):
+    """A word with white space that could join the next piece of its text."""
+
+
+class Parts(dict):
+    """Token ids of parts that the tokenizer never joins with what is around them, encoded when first met."""
+
+    def __init__(self, model, lower_case: bool):
+        self.tokenize = model.tokenize
+        self.lower_case = lower_case
+        self.visible = visible_bytes()
+
+    def __missing__(self, part: str) -> bytes:
+        text = part.lower() if self.lower_case else part
+        if not text.isalpha() or not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.visible)
+        ids = [token.id for token in self.tokenize(text)] if text else []
+        self[part] = found = pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+class Words(dict):
+    """Token ids of words that follow ``before``, encoded when first met."""
+
+    def __init__(self, parts: Parts, whole: Callable[[str], bytes], before: str, line_break: str):
+        self.parts, self.whole, self.before, self.line_break = parts, whole, before, line_break
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN.fullmatch(word)
+        if plain is None:
+            if IRREGULAR.search(word):
+                raise Irregular(word)
+            ids = self.whole(self.before + word)
+        else:
+            parts = self.parts
+            letters, marks, more, last = plain.groups()
+            ids = parts[self.before + letters]
+            if marks:
+                ids += parts[marks]
+            if more:
+                # Words around a line break hardly ever meet again.
+                return ids + parts[self.line_break] + parts[more] + parts[last]
+        if len(word) <= WORD_CHARS:
+            self[word] = ids
+        return ids
+
+    def trim(self) -> None:
+        """Forget most words once there are too many; those met first are mostly the frequent ones."""
+        if len(self) > KNOWN_WORDS:
+            for word in list(islice(self, KNOWN_WORDS // 4, None)):
+                del self[word]
+
+
 class Encoder:
     """Encodes with ``tokenizers`` (.json) or ``sentencepiece`` (.model), adding no special tokens."""
 
     def __init__(self, path: str):
-        self.known: dict[str, bytes] = {}
-        self.by_word = False
-        self.opens: np.ndarray | None = None
+        self.words: Words | None = None
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self._ids = lambda texts: model.encode(texts, num_threads=1)
-        else:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_file(path)
-            model.no_truncation()
-            model.no_padding()
-            self._ids = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-            with open(path, encoding="utf-8") as file:
-                config = json.load(file)
-            self.by_word = cuts_before_spaces(config)
-            if self.by_word and config["pre_tokenizer"]["type"] == "ByteLevel":
-                # Such vocabularies write a space as "Ġ"; it only ever starts a word's first token.
-                self.opens = np.zeros(model.get_vocab_size(), bool)
-                self.opens[[i for token, i in model.get_vocab().items() if token.startswith("Ġ")]] = True
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space, from one text of all words.
-
-        Words begin at the tokens that hold a space; where spaces have no token, NUL characters part the words.
-        """
-        if self.opens is not None and words:
-            ids = np.array(self._ids([" " + " ".join(words)])[0], "<u4")
-            starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
-            if len(starts) == len(words):
-                raw = ids.tobytes()
-                return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
-        if not words or any("\0" in word for word in words):
-            return self._whole([" " + word for word in words])
-        mark = self._ids([" \0"])[0]
-        ids = np.array(self._ids([" " + " \0 ".join(words) + " \0"])[0], "<u4")
-        ends = np.flatnonzero(ids == mark[-1]) + 1
-        raw, step, at, found = ids.tobytes(), 4 * len(mark), 0, []
-        for end in (4 * ends).tolist():
-            found.append(raw[at : end - step])
-            at = end
-        return found
-
-    def _group(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._whole(texts)
-        if len(self.known) > KNOWN_WORDS:
-            # The words met first are mostly the frequent ones.
-            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
-        split = [text.split(" ") for text in texts]
-        new = set().union(*(parts[1:] for parts in split)) - self.known.keys()
-        odd = {word for word in new if IRREGULAR.search(word)}
-        split = [
-            [text] if IRREGULAR.search(parts[0]) or (odd and not odd.isdisjoint(parts)) else parts for text, parts in zip(texts, split)
-        ]
-        if odd:
-            new = set().union(*(parts[1:] for parts in split)) - self.known.keys()
-        new = list(new)
-        known = self.known
-        known.update(zip(new, self._words(new)))
-        firsts = self._whole([parts[0] for parts in split])
-        encoded = [b"".join([first, *map(known.__getitem__, parts[1:])]) for first, parts in zip(firsts, split)]
-        for word in new:
-            if len(word) > WORD_CHARS:
-                del known[word]
-        return encoded
+            self._ids = lambda text: model.encode([text], num_threads=1)[0]
+            return
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_file(path)
+        model.no_truncation()
+        model.no_padding()
+        self._ids = lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        if cuts_before_spaces(config):
+            self.parts = Parts(model.model, lower_case=bool(config["normalizer"]))
+            if config["pre_tokenizer"]["type"] == "ByteLevel":
+                self.words = Words(self.parts, self._whole, " ", "\n")
+                self.firsts = Words(self.parts, self._whole, "", "\n")
+            else:  # white space has no tokens
+                self.words = self.firsts = Words(self.parts, self._whole, "", "")
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._ids(text), "<u4").tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text counts as empty."""
-        group: list[str] = []
-        size = 0
         for text in texts:
-            group.append(text or "")
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                yield from self._group(group)
-                group, size = [], 0
-        if group:
-            yield from self._group(group)
+            if self.words is None or not text:
+                yield self._whole(text or "")
+                continue
+            self.words.trim()
+            self.firsts.trim()
+            if len(self.parts) > KNOWN_WORDS:
+                self.parts.clear()
+            words = iter(text.split(" "))
+            try:
+                yield b"".join([self.firsts[next(words)], *map(self.words.__getitem__, words)])
+            except Irregular:
+                yield self._whole(text)
+
+
+def narrow(ids: bytes) -> bytes:
+    """Token ids of four bytes each in two bytes each, as vocabularies below 65,536 ids allow."""
+    values = np.frombuffer(ids, "<u4")
+    if len(values) and values.max() >= 1 << 16:
+        raise ValueError(f"token id {values.max()} doesn't fit two bytes")
+    return values.astype("<u2").tobytes()
 
 
 @lru_cache(maxsize=2)

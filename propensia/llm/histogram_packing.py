@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from propensia.llm.columns import free_name
-from propensia.llm.encoding import encoder
-from propensia.llm.ordering import numbered
+from propensia.llm.encoding import encoder, narrow
 from propensia.llm.scratch import stored
+from propensia.operators.ordered import numbered
 
-#: Bytes of a token id; vocabularies have fewer than 65,536 ids.
+#: How token ids are kept.
 ID = np.dtype("<u2")
 
 
@@ -36,13 +36,8 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", in
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        found = []
-        for raw in encoder(tokenizer).encode(texts.to_pylist()):
-            ids = np.append(np.frombuffer(raw, "<u4"), np.uint32(end_id))
-            if ids.max() > np.iinfo(ID).max:
-                raise ValueError(f"token id {ids.max()} doesn't fit two bytes")
-            found.append(ids.astype(ID).tobytes())
-        return pa.array(found, pa.binary())
+        end = np.array([end_id], "<u4").tobytes()
+        return pa.array([narrow(ids + end) for ids in encoder(tokenizer).encode(texts.to_pylist())], pa.binary())
 
     return docs.withColumn(into, encode(F.col(text))).drop(*({text} - {into}))
 

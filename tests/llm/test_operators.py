@@ -60,8 +60,7 @@ def empty(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_equals_encoding_whole_texts(rows, name, monkeypatch):
-    monkeypatch.setattr(encoding, "KNOWN_WORDS", 40)  # forgets words between groups of texts
-    monkeypatch.setattr(encoding, "GROUP_CHARS", 200)
+    monkeypatch.setattr(encoding, "KNOWN_WORDS", 40)  # forgets words between texts
     texts = [row[1] or "" for row in rows]
     texts += ["a \nb", "a\n b", "a  b", " a", "a b ", "a b\n", "\n", "a\nb c", "a\n\nb c", "a\u3000 b", "a\0b c \0 d", "it's 's Ġ ĠG", "a b c"]
     whole = [e.ids for e in Tokenizer.from_file(tokenizer(name)).encode_batch(texts, add_special_tokens=False)]
