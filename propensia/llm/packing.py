@@ -21,19 +21,24 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from propensia.llm.encoding import encoder
+from propensia.llm.encoding import encoder, narrow
 from propensia.llm.running import running_start
 from propensia.llm.scratch import stored
 
-#: Numbers of groups that are tried; with none, all pieces go where the least room remains.
-GROUPS = (4, 16, 0)
+#: Numbers of groups that are tried: with few, lengths are rounded up further; with many, more is lost between combinations.
+GROUPS = (3, 4, 7)
 #: Pieces longer than a third of a sequence are planned by combinations, of two at most.
 MOST = 2
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-def pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every document's token ids and end token, cut after each ``length`` ids."""
+def pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, text: str = "text", key: str = "doc_id", keep_ids: bool = True
+) -> DataFrame:
+    """Every document's token ids and end token, cut after each ``length`` ids.
+
+    The ids themselves take two bytes each; without ``keep_ids`` they are null.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], "<u4").tobytes()
@@ -43,7 +48,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, tex
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), narrow(part) if keep_ids else None))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInPandas(encode, PIECES)
@@ -152,7 +157,7 @@ def pack(cut: DataFrame, room: int = 2048) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed sequences: ``sequence_id``, ``n_tokens``, the ``doc_ids`` in order, and their token ``ids``."""
+    """The packed sequences: ``sequence_id``, ``n_tokens``, the ``doc_ids`` in order, and their token ``ids``, two bytes each."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     found = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))

@@ -88,7 +88,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document stands in training sequences of 2,048 tokens."""
-    pieces = packing.pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0)
+    pieces = packing.pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0, keep_ids=False)
     return packing.pack(pieces.drop("ids"))
 
 

@@ -201,10 +201,11 @@ def test_packed_sequences_hold_every_document(docs, rows, empty):
     packed = packing.pack(packing.pieces(docs, model, end_id=0, length=256), room=256)
     pieces, whole = packed.collect(), {r.sequence_id: r.ids for r in packing.sequences(packed).collect()}
     want = [Tokenizer.from_file(model).encode(t or "", add_special_tokens=False).ids + [0] for _, t, *_ in rows]
-    assert max(map(len, whole.values())) <= 4 * 256 and sum(map(len, whole.values())) == 4 * sum(map(len, want))
+    assert max(map(len, whole.values())) <= 2 * 256 and sum(map(len, whole.values())) == 2 * sum(map(len, want))
     for r in pieces:
         part = np.array(want[r.doc_id][r.start : r.start + r.length], "<u4").tobytes()
-        assert whole[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)] == part and zlib.crc32(part) == r.ids_crc32
+        kept = np.frombuffer(part, "<u4").astype("<u2").tobytes()
+        assert whole[r.sequence_id][2 * r.offset : 2 * (r.offset + r.length)] == kept and zlib.crc32(part) == r.ids_crc32
     assert packing.pack(packing.pieces(empty, model, end_id=0)).count() == 0
 
 
