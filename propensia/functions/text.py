@@ -19,10 +19,15 @@ TOPICS = (
 )
 
 
+def trimmed(col: Column) -> Column:
+    """``col`` without white space of any kind around it."""
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+
+
 def normalize_topic(col: Column | str) -> Column:
     """Trim and lower-case a topic; empty becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.lower(F.trim(c))
+    t = F.lower(trimmed(c))
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -41,17 +46,17 @@ def topic_columns(topics: tuple[str, ...] = TOPICS, prefix: str = "interactions_
 def canonical_brand(col: Column | str, brands: tuple[str, ...] = BRANDS) -> Column:
     """Known brands in canonical spelling; others trimmed; empty becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.trim(c)
-    key = F.lower(trimmed)
+    text = trimmed(c)
+    key = F.lower(text)
     expr = None
     for b in brands:
         cond = key == F.lit(b.lower())
         expr = F.when(cond, F.lit(b)) if expr is None else expr.when(cond, F.lit(b))
-    return expr.when(trimmed == F.lit(""), F.lit(None).cast("string")).otherwise(trimmed)
+    return expr.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
 
 
 def segment_text(col: Column | str) -> Column:
     """Segment value of a brand: trimmed and lower-cased, empty as null."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.lower(F.trim(c))
+    t = F.lower(trimmed(c))
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensia.functions.buckets import AGE_GROUP, flag, left_closed_bands, right_closed
 from propensia.functions.hashing import uniform
-from propensia.functions.text import canonical_brand, topic_column
+from propensia.functions.text import canonical_brand, normalize_topic, segment_text, topic_column
 from propensia.ml.scaling import fit_scaling, scaled_name, scaling_transformer
 from propensia.operators import metrics as M
 from propensia.operators import profile as P
@@ -148,3 +148,9 @@ def test_binned_auc_close_to_exact(tiny_scores):
     exact = M.ranking_metrics(tiny_scores).first().roc_auc
     approx = M.binned_roc_auc(tiny_scores).first().roc_auc_approx
     assert abs(exact - approx) <= 0.005
+
+
+def test_white_space_around_brands_and_topics(spark):
+    row = spark.createDataFrame([("\tSAMSUNG \n", "\nBilling-Inquiries\t")], "brand string, topic string")
+    found = row.select(canonical_brand("brand"), normalize_topic("topic"), segment_text("brand")).first()
+    assert tuple(found) == ("Samsung", "billing-inquiries", "samsung")

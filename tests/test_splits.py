@@ -9,7 +9,7 @@ from propensia.sources import tables
 from tests.conftest import data_dir
 
 
-def holdout_quotas_largest_remainder():
+def test_holdout_quotas_largest_remainder():
     assert holdout_quotas({0: 8, 1: 2}, 0.25) == {0: 2, 1: 1}
     # An exact tie in the remainders goes to the positive class.
     assert holdout_quotas({0: 5, 1: 5}, 0.1) == {0: 0, 1: 1}
