@@ -6,8 +6,9 @@ in which equal pieces meet.  Pairs that meet are compared by cosine of the origi
 in double precision, so no link is wrong; a link is missed only if the codes differ in
 every piece.
 
-Vectors link only within an equal label that isn't null.  Vectors that are null, zero, of
-another length than most, or hold a null or non-finite component link with nothing.  Equal
+Vectors link only within an equal label that isn't null and with vectors of their own
+length; each length has its own rotation.  Vectors that are null, zero, or hold a null or
+non-finite component link with nothing.  An empty table gives an empty result.  Equal
 vectors are compared once and counted as often as they occur.  Crowded table entries are
 compared in blocks, one pair of blocks to a task, and only counts and joining links are
 passed on.
@@ -15,6 +16,8 @@ passed on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -57,19 +60,12 @@ def _joining(linked: np.ndarray) -> np.ndarray:
     return parent
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
-    """``vec_id, n_links, component_id`` for ``vectors`` (vec_id, embedding, label), linked from cosine ``least`` on."""
-    vectors = stored(vectors.select("vec_id", "embedding", "label"), "vectors")
-    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.filter(fit & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable = usable.filter(F.size("embedding") == lengths.n)
+def _links_of(usable: DataFrame, length: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct vectors of one length with their smallest id and number of copies, and the links between them."""
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     sampled = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()
     sample = np.array([row[0] for row in sampled], float)
-    mean, rotation = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(BITS, lengths.n))
+    mean, rotation = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(BITS, length))
 
     @F.pandas_udf("array<int>")
     def code(embeddings: pd.Series) -> pd.Series:
@@ -103,6 +99,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         .applyInPandas(compare, "id long, near long, n long"),
         "vector-links",
     )
+    return coded.drop("code"), links
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
+    """``vec_id, n_links, component_id`` for ``vectors`` (vec_id, embedding, label), linked from cosine ``least`` on."""
+    vectors = stored(vectors.select("vec_id", "embedding", "label"), "vectors")
+    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = vectors.filter(fit & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    # Vectors of different lengths come from different models and have no cosine; there is a length for each model.
+    sizes = usable.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("vectors"))
+    lengths = [row.n for row in sizes.filter("vectors > 1").orderBy("n").collect()]
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = [_links_of(usable.filter(F.size("embedding") == length), length, least) for length in lengths]
+    coded, links = (reduce(DataFrame.unionByName, tables) for tables in zip(*found))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     joined = components(links.select("id", "near")).withColumnRenamed("node", "id")
     classes = coded.join(counts, "id", "left").join(joined, "id", "left").select(

@@ -85,9 +85,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 out.write(compress(item))
 
         for batch in batches:
-            for page, url, html, digest, first in zip(batch["page_id"], batch["url"], batch["html"], batch["digest"], batch["first"]):
-                refers_to = None if pd.isna(first) or pd.isna(page) or first == page else int(first)
-                item = record(None if pd.isna(page) else int(page), url, (html or "").encode(), digest, refers_to, date)
+            for page, url, html, digest, first in zip(batch["page_id"], batch["url"], batch["html"], batch["digest"], batch["refers_to"]):
+                item = record(page and int(page), url, (html or "").encode(), digest, first and int(first), date)
                 n += 1
                 if out:
                     out.write(compress(item))
@@ -107,7 +106,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     )
     shared = named.filter(F.octet_length("html") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     known = named.join(shared.filter("n > 1").drop("n"), "digest", "left")
-    return stored(known.mapInPandas(write, "file string, n_records long"), "archives")
+    # As text, since pandas would round large ids beside a null.
+    ids = {"page_id": F.col("page_id").cast("string"), "refers_to": F.when(F.col("first") != F.col("page_id"), F.col("first")).cast("string")}
+    return stored(known.withColumns(ids).drop("first").mapInPandas(write, "file string, n_records long"), "archives")
 
 
 def read_records(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -155,7 +156,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                         for name in (fields["WARC-Record-ID"], fields.get("WARC-Refers-To", ""))
                     )
                     rows.append((page, int(fields["Payload-Length"]), digest, kind, first))
-                made = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+                made = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"], dtype=object)
                 yield made.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     tasks = max(1, files.count())

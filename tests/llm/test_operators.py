@@ -221,6 +221,24 @@ def test_archives_round_trip(spark, tmp_path):
     )
 
 
+def test_archives_keep_large_ids_beside_missing_ones(spark, tmp_path):
+    page, first = "<html>" + "many words " * 20, 2**60 + 1
+    pages = spark.createDataFrame([(first + 2, "u", page), (first, "u", page), (None, "u", "x")], "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}")).collect()}
+    assert found == {first: ("response", None), first + 2: ("revisit", first), None: ("response", None)}
+    assert warc.read_archives(warc.write_archives(pages.limit(0), f"file://{tmp_path}")).count() == 0
+
+
+def test_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(3)
+    rows = [(n * 100 + i, draw.normal(size=n).tolist(), 1) for n in (8, 64) for i in range(20)]
+    rows += [(i + 50, vector, label) for i, vector, label in rows]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.near_vectors(table).collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id - 50 * (r.vec_id % 100 >= 50) for r in found) and len(found) == 80
+    assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(40, 64))
