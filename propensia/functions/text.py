@@ -56,7 +56,5 @@ def canonical_brand(col: Column | str, brands: tuple[str, ...] = BRANDS) -> Colu
 
 
 def segment_text(col: Column | str) -> Column:
-    """Segment value of a brand: trimmed and lower-cased, empty as null."""
-    c = F.col(col) if isinstance(col, str) else col
-    t = F.lower(trimmed(c))
-    return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
+    """Segment value of a brand: trimmed and lower-cased; a blank brand is a segment of its own."""
+    return F.lower(trimmed(F.col(col) if isinstance(col, str) else col))

@@ -171,12 +171,41 @@ def quantile_flags(
     )
 
 
+#: Contract features, beside age and the allowance, that take their median when later rows lack them.
+FILLED_LATER = ("contract_lifetime_days", "remaining_binding_days", "has_special_offer", "is_loyalty_member", "gross_mrc")
+
+
+def feature_state(contracts: DataFrame, usage: DataFrame) -> DataFrame:
+    """What the model input learns from its rows: the percentiles behind two flags, and medians.  One row.
+
+    An account's usage counts only if the account has a contract.
+    """
+    rows = contracts.join(usage_features(usage).select("account_id", "used_gb_avg"), "account_id", "left")
+
+    def percentile(column: str, q: float) -> Column:
+        return F.percentile(F.col(column).cast("double"), q)
+
+    return rows.agg(
+        percentile("gross_mrc", 0.75).alias("high_gross_mrc"),
+        percentile("used_gb_avg", 0.25).alias("low_used_gb_avg"),
+        *(percentile(c, 0.5).alias(f"median_{c}") for c in ("age", "used_gb_avg", *FILLED_LATER)),
+    )
+
+
+def fill_medians(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Model-input rows whose missing contract features take the medians of ``state``, truncated for whole numbers."""
+    return rows.withColumns(
+        {c: F.coalesce(F.col(c), state.select(f"median_{c}").scalar().cast(rows.schema[c].dataType)) for c in FILLED_LATER}
+    )
+
+
 def model_input(
     contracts: DataFrame,
     usage: DataFrame,
     interactions: DataFrame,
     topics: tuple[str, ...] = TOPICS,
     strict_recency: bool = False,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """The wide per-contract feature table.
 
@@ -185,7 +214,11 @@ def model_input(
     before imputation; afterwards null age and mean usage take their medians
     and a null allowance becomes 0, so no feature is null.  With
     ``strict_recency`` a customer without contacts is not counted as recent.
+    Percentiles and medians are those of ``state`` (see ``feature_state``), by default
+    those of the given rows.
     """
+    if state is None:
+        state = feature_state(contracts, usage)
     contacts = interaction_features(interactions, topics)
     contact_cols = contact_columns(topics)
     base = contracts.join(usage_features(usage).select("account_id", "used_gb_avg"), "account_id", "left").join(
@@ -193,8 +226,7 @@ def model_input(
     )
     filled = base.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(contacts.schema[c].dataType) for c in contact_cols})
 
-    p75 = percentile_of(filled, "gross_mrc", 0.75)
-    p25 = percentile_of(filled, "used_gb_avg", 0.25)
+    p75, p25 = state.select("high_gross_mrc").scalar(), state.select("low_used_gb_avg").scalar()
     allowance = F.col("available_gb")
     ratio = F.when(
         allowance.isNull() | (allowance == 0) | F.col("used_gb_avg").isNull(), F.lit(0.0)
@@ -218,8 +250,7 @@ def model_input(
     brands = {f"brand_{b}": flag(brand_key == F.lit(b.lower())) for b in INDICATOR_BRANDS}
     flagged = filled.withColumns(engineered).withColumns(brands)
 
-    age_median = percentile_of(flagged, "age", 0.5)
-    usage_median = percentile_of(flagged, "used_gb_avg", 0.5)
+    age_median, usage_median = state.select("median_age").scalar(), state.select("median_used_gb_avg").scalar()
     imputed = flagged.withColumns(
         {
             "age": F.coalesce(F.col("age").cast("double"), age_median).cast("int"),

@@ -393,35 +393,31 @@ def score_histogram(scored: DataFrame, bins: int = 50, group: list[str] = GROUP)
     )
 
 
-def binned_roc_auc(scored: DataFrame, max_thresholds: int = 1000, fine_bins: int = 1 << 16, group: list[str] = GROUP) -> DataFrame:
+def binned_roc_auc(scored: DataFrame, max_thresholds: int = 1000, group: list[str] = GROUP) -> DataFrame:
     """ROC-AUC from at most ``max_thresholds`` score bins per group.
 
-    Rows fall into ``fine_bins`` equal-width bins over each group's score range
-    (constant work per row, one small aggregate).  Adjacent fine bins are then
-    merged into at most ``max_thresholds`` bins of about equal row mass, and
-    the AUC is computed on the merged bins with ties inside a bin counting
-    half.  All per-bin work is on tables bounded by groups x bins.
+    A group's bins lie between approximate quantiles of its scores, so they hold about
+    equally many rows however the scores are spread.  A score that equals a quantile has a
+    bin of its own, which keeps frequent scores apart from their neighbours.  Ties inside
+    a bin count half.
     """
-    stats = scored.groupBy(*group).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / F.lit(float(fine_bins))).otherwise(F.lit(1.0))
-    fine = (
-        scored.join(stats, group)
-        .select(
-            *group,
-            "_n",
-            F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(fine_bins - 1)).cast("int").alias("fine"),
-            "label",
-        )
-        .groupBy(*group, "fine")
-        .agg(F.first("_n").alias("_n"), F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    parts = max(max_thresholds // 2, 2)
+    quantiles = scored.groupBy(*group).agg(
+        F.array_distinct(F.percentile_approx("score", [i / parts for i in range(1, parts)], 10_000)).alias("_edges")
     )
-    # Cumulative row mass from the lowest fine bin decides the merged bin.
-    wf = Window.partitionBy(*group).orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
+
+    def edge(place: Column) -> Column:
+        return F.get("_edges", place)
+
+    # The number of edges below the score, by binary search.
+    halves = F.array(*(F.lit(1 << i) for i in reversed(range(parts.bit_length()))))
+    below = F.aggregate(halves, F.lit(0), lambda at, step: F.when(edge(at + step - 1) < F.col("score"), at + step).otherwise(at))
+    binned = scored.join(quantiles, group).select(*group, "label", "score", "_edges", below.alias("_below"))
+    on_edge = F.coalesce(edge(F.col("_below")) == F.col("score"), F.lit(False)).cast("int")
     merged = (
-        fine.withColumn("_before", F.coalesce(F.sum(F.col("pos") + F.col("neg")).over(wf), F.lit(0)))
-        .withColumn("coarse", F.floor(F.col("_before") * F.lit(max_thresholds) / F.col("_n")).cast("int"))
+        binned.select(*group, "label", (2 * F.col("_below") + on_edge).alias("coarse"))
         .groupBy(*group, "coarse")
-        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     )
     wc = Window.partitionBy(*group).orderBy(F.col("coarse").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cum = merged.withColumn("tp", F.sum("pos").over(wc))

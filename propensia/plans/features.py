@@ -35,9 +35,11 @@ def model_input_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_model_input(spark: SparkSession, root: str) -> DataFrame:
-    """Write the model input and its ordered feature list; fail on a null feature."""
+    """Write the model input, its ordered feature list and what it learnt from its rows; fail on a null feature."""
     path = store.location(spark, root, "model_input")
-    stored = store.write_table(model_input_rows(spark, root), path)
+    contracts, usage = tables.contracts(spark, root), tables.account_usage(spark, root)
+    state = store.write_table(FE.feature_state(contracts, usage), path + "_state")
+    stored = store.write_table(FE.model_input(contracts, usage, tables.interactions(spark, root), state=state), path)
     features = FE.feature_columns()
     nulls = stored.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first().asDict()
     bad = {c: n for c, n in nulls.items() if n}

@@ -33,6 +33,7 @@ from propensia.operators import stratify as ST
 from propensia.operators.stratify import class_weights as class_weight_table
 from propensia.operators.stratify import stratified_split
 from propensia.plans import features as feature_jobs
+from propensia.plans import ingest
 from propensia.plans import store
 from propensia.sources import tables
 
@@ -224,6 +225,22 @@ def score_accounts(spark: SparkSession, root: str) -> DataFrame:
     return store.write_table(out, store.location(spark, root, "scored_logistic"))
 
 
+def rescore_current_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Score all accounts as they are after the contract changes, beside their scores before.
+
+    Nothing is learnt anew: the percentiles and medians behind the features are those stored
+    with the model input, and scaler and coefficients those of the stored logistic model.  So an
+    account without changes keeps its score.
+    """
+    before = score_accounts(spark, root)
+    state = store.read_table(spark, store.location(spark, root, "model_input_state"))
+    current = ingest.merge_contract_changes(spark, root)
+    rows = FE.model_input(current, tables.account_usage(spark, root), tables.interactions(spark, root), state=state)
+    scored = ML.score(logistic_model(spark, root), FE.fill_medians(rows, state), [KEY, LABEL])
+    out = scored.join(before.select(KEY, F.col("score").alias("previous_score")), KEY, "left")
+    return store.write_table(out.select(KEY, "score", "predicted", "previous_score", LABEL), store.location(spark, root, "rescored_logistic"))
+
+
 # --- boosted trees ---------------------------------------------------------------------
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,22 @@ def test_binned_auc_close_to_exact(tiny_scores):
     assert abs(exact - approx) <= 0.005
 
 
+@pytest.mark.parametrize("scale, far", [(1e-9, 1.0), (1.0, 1e12)])
+def test_binned_auc_when_one_score_is_far_off(spark, scale, far):
+    rng = random.Random(3)
+    rows = [("m", 1, "t", i, int(i % 20 == 0), scale * (rng.random() + (i % 20 == 0) * 0.4)) for i in range(4000)]
+    rows += [("m", 1, "t", 4000 + i, i % 2, scale * 0.5) for i in range(1000)] + [("m", 1, "t", 9999, 0, far)]
+    df = spark.createDataFrame(rows, "model string, model_version int, split string, account_id bigint, label int, score double")
+    assert abs(M.ranking_metrics(df).first().roc_auc - M.binned_roc_auc(df).first().roc_auc_approx) <= 0.005
+
+
+def test_blank_brand_is_a_segment(spark):
+    brands = spark.createDataFrame([(" ", 1), ("", 0), (None, 1), ("X", 0)], "smartphone_brand string, has_done_upselling int")
+    others = ("age", "contract_lifetime_days", "remaining_binding_days", "available_gb", "has_special_offer", "is_loyalty_member")
+    rates = S.segment_rates(brands.withColumns({c: F.lit(None).cast("int") for c in others})).where("dimension = 'smartphone_brand'")
+    assert {(r.segment, r.contracts, r.upsell_rate) for r in rates.collect()} == {("", 2, 0.5), ("x", 1, 0.0)}
+
+
 def test_white_space_around_brands_and_topics(spark):
     row = spark.createDataFrame([("\tSAMSUNG \n", "\nBilling-Inquiries\t")], "brand string, topic string")
     found = row.select(canonical_brand("brand"), normalize_topic("topic"), segment_text("brand")).first()

@@ -8,8 +8,10 @@ import pytest
 
 from propensia.ml import boosting
 from propensia.ml import models as ML
+from propensia.operators import features
 from propensia.operators.metrics import ranking_metrics
-from propensia.plans import modeling
+from propensia.plans import ingest, modeling
+from propensia.sources import tables
 from pyspark.sql import functions as F
 
 
@@ -47,3 +49,34 @@ def test_ranked_accounts(spark, root):
     test = modeling.split_rows(spark, root, "test").select("account_id")
     scored = ranked.join(test, "account_id").withColumnsRenamed({"has_done_upselling": "label", "rank": "g"}).withColumn("g", F.lit(1))
     assert ranking_metrics(scored, ["g"]).first().roc_auc == pytest.approx(reported["test"])
+
+
+def test_scores_after_contract_changes(spark, root):
+    before = {r.account_id: r for r in modeling.score_accounts(spark, root).collect()}
+    found = {r.account_id: r for r in modeling.rescore_current_accounts(spark, root).collect()}
+    current = {r.account_id: r for r in ingest.merge_contract_changes(spark, root).collect()}
+    changed = {r.account_id for r in tables.contract_changes(spark, root).select("account_id").collect()}
+    assert set(found) == set(current) and set(before) - set(found) and set(found) - set(before)
+    for key, r in found.items():
+        assert 0 <= r.score <= 1 and r.has_done_upselling == current[key].has_done_upselling
+        assert r.previous_score == (before[key].score if key in before else None)
+        assert key in changed or r.score == pytest.approx(r.previous_score, abs=1e-12)
+    assert any(r.previous_score is not None and abs(r.score - r.previous_score) > 1e-3 for r in found.values())
+
+
+def test_later_rows_take_the_percentiles_and_medians_of_earlier_ones(spark):
+    """Made-up contracts: later ones cost more and lack most values."""
+    columns = (
+        "account_id long, customer_id string, age int, contract_lifetime_days int, remaining_binding_days int, has_special_offer int, "
+        "is_loyalty_member int, available_gb int, gross_mrc double, smartphone_brand string, has_done_upselling int"
+    )
+    first = spark.createDataFrame([(i, f"c{i}", 20 + 5 * i, 100 * i, 10 * i, i % 2, 1, 5, 10.0 * i, "x", 0) for i in range(1, 5)], columns)
+    later = spark.createDataFrame([(1, "c1", None, None, None, None, None, None, None, None, None), (9, None, 30, 1, 1, 0, 0, 1, 33.0, "x", 1)], columns)
+    usage = spark.createDataFrame([], "account_id long, billing_month date, used_gb double, has_used_roaming int")
+    contacts = spark.createDataFrame([], "customer_id string, type_subtype string, n int, days_since_last int")
+    state = features.feature_state(first, usage)
+    rows = {r.account_id: r for r in features.fill_medians(features.model_input(later, usage, contacts, state=state), state).collect()}
+    # Medians of 25, 30, 35, 40 and so on; whole numbers are truncated.  The 75th percentile of the charges is 32.5.
+    old = rows[1]
+    assert (old.age, old.contract_lifetime_days, old.remaining_binding_days, old.has_special_offer, old.is_loyalty_member) == (32, 250, 25, 0, 1)
+    assert (old.available_gb, old.gross_mrc, old.is_high_value, rows[9].is_high_value) == (0, 25.0, 0, 1)
