@@ -255,6 +255,19 @@ def test_near_vectors_match_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i, *_ in odd)
 
 
+def test_mix_does_not_depend_on_the_number_of_partitions(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 700), "abc"[i % 3], "x") for i in range(90)], DOCS)
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            measured, taken = mixing.mix(docs)
+            found.append(sorted(measured.join(taken, "row").select("doc_id", "shard", "place", "pass", "at", "n").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] and found[0] == found[1]
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     """Made-up texts in two vocabularies, so that the word before tells much about the next."""
     rng = random.Random(8)
