@@ -49,9 +49,10 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to seekable files, and check-sum what is read back."""
-    index = token_files.write_token_files(
+    files = token_files.write_token_files(
         _table(spark, folder, "documents"), new_folder(spark, "token-files"), _tokenizer("byte_bpe_50k.json"), end_id=2
     )
+    index = token_files.read_index(files)
     ids = token_files.read_ids(*(F.col(name) for name in ("file", "frame_at", "frame_bytes", "checksum", "id_bytes")))
     return index.select("doc_id", "start", "n_tokens", token_files.crc32(ids).alias("ids_crc32"))
 

@@ -2,9 +2,10 @@
 
 A file holds one zstandard frame per document, with its token ids as little-endian
 unsigned integers of 16 or 32 bits, and ends with a seek table: a skippable frame that
-lists each frame's compressed size, content size and checksum.  Any zstandard reader can
-unpack the whole file; ``read_ids`` unpacks only the documents asked for.  An index
-table names the file and place of every document.
+lists each frame's compressed size, content size and checksum.  Another skippable frame
+before it lists the documents' ids and the width of their token ids.  Any zstandard reader
+can unpack the whole file; ``read_ids`` unpacks only the documents asked for.
+``read_index`` makes a table of all documents and their places from the files alone.
 
 Documents are written in ascending order of their id, nulls first.  A null text has only
 the end token.  Repeated ids are written one by one.  An empty table gives no files and
@@ -32,7 +33,9 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 #: place: order of the file; frame_at, frame_bytes: the frame's place in it; id_bytes: 2 or 4.
-INDEX = "doc_id long, place int, file string, frame_at long, frame_bytes long, checksum long, id_bytes int, start long, n_tokens long"
+INDEX = "doc_id long, nameless boolean, place int, file string, frame_at long, frame_bytes long, checksum long, id_bytes int, start long, n_tokens long"
+#: What a file says of a document: its id, whether that is null, and the bytes of a token id.
+DOCUMENT = np.dtype([("doc_id", "<i8"), ("nameless", "?"), ("id_bytes", "u1")])
 
 
 class FrameWriter:
@@ -44,20 +47,16 @@ class FrameWriter:
         self.out = store.open_output_stream(path, compression=None)
         self.compress = zstandard.ZstdCompressor(level=level, write_checksum=True).compress
         self.table: list[bytes] = []
-        self.at = 0
 
-    def write(self, content: bytes) -> tuple[int, int, int]:
-        """The frame's place, its size and the checksum of its content."""
-        frame, checksum, at = self.compress(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF, self.at
+    def write(self, content: bytes) -> None:
+        frame = self.compress(content)
         self.out.write(frame)
-        self.table.append(struct.pack("<III", len(frame), len(content), checksum))
-        self.at += len(frame)
-        return at, len(frame), checksum
+        self.table.append(struct.pack("<III", len(frame), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
 
-    def close(self) -> None:
+    def close(self, documents: np.ndarray) -> None:
         footer = struct.pack("<IBI", len(self.table), CHECKSUMS, SEEKABLE)
-        body = b"".join(self.table) + footer
-        self.out.write(struct.pack("<II", SKIPPABLE, len(body)) + body)
+        for body in (documents.tobytes(), b"".join(self.table) + footer):
+            self.out.write(struct.pack("<II", SKIPPABLE, len(body)) + body)
         self.out.close()
 
 
@@ -74,10 +73,10 @@ def seek_table(file: bytes) -> list[tuple[int, int, int, int]]:
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int | None, text: str = "text", key: str = "doc_id", level: int = 3
 ) -> DataFrame:
-    """Encode every text, write the files to ``folder`` and return their stored index.
+    """Encode every text, write the files to ``folder`` and return a table of them: place, file.
 
     ``folder`` is a URI on shared storage.  A task that is run again writes a new file, and
-    the index names only the files of tasks that ended, so lost executors leave at worst
+    the table names only the files of tasks that ended, so lost executors leave at worst
     unused files.
     """
     from pyspark import TaskContext
@@ -85,30 +84,56 @@ def write_token_files(
     end = b"" if end_id is None else struct.pack("<I", end_id)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        writer, start = None, 0
+        writer, documents = None, []
         uri = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.zst"
-        place = TaskContext.get().partitionId()
         for batch in batches:
             writer = writer or FrameWriter(uri, level)
-            rows = []
-            for doc, raw in zip(batch["doc"], encoder(tokenizer).encode(batch["text"])):
+            made = np.zeros(len(batch), DOCUMENT)
+            made["doc_id"], made["nameless"] = batch["doc"], batch["nameless"]
+            for row, raw in enumerate(encoder(tokenizer).encode(batch["text"])):
                 ids = np.frombuffer(raw + end, "<u4")
-                width = 4 if len(ids) and ids.max() > 0xFFFF else 2
-                rows.append((doc, place, uri, *writer.write(ids.astype(f"<u{width}").tobytes()), width, start, len(ids)))
-                start += len(ids)
-            made = pd.DataFrame(rows, columns=["doc_id", "place", "file", "frame_at", "frame_bytes", "checksum", "id_bytes", "start", "n_tokens"])
-            yield made.astype({"doc_id": "Int64"})
+                width = made["id_bytes"][row] = 4 if len(ids) and ids.max() > 0xFFFF else 2
+                writer.write(ids.astype(f"<u{width}").tobytes())
+            documents.append(made)
         if writer:
-            writer.close()
+            writer.close(np.concatenate(documents))
+            yield pd.DataFrame({"place": [TaskContext.get().partitionId()], "file": [uri]})
 
-    chosen = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    index = stored(chosen.repartitionByRange("doc").sortWithinPartitions("doc").mapInPandas(write, INDEX), "token-index")
-    files = index.groupBy("place").agg(F.sum("n_tokens").alias("in_file"))
-    before = F.expr("sum(in_file) OVER (ORDER BY place) - in_file")
+    chosen = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).repartitionByRange("doc").sortWithinPartitions("doc")
+    # Without nulls, ids reach Python as whole numbers.
+    named = chosen.select(F.coalesce("doc", F.lit(0)).alias("doc"), F.col("doc").isNull().alias("nameless"), "text")
+    return stored(named.mapInPandas(write, "place int, file string"), "token-files")
+
+
+def read_index(files: DataFrame) -> DataFrame:
+    """The stored index of ``files`` (place, file): a row for each document, read from the files' last two frames.
+
+    ``start`` counts the token ids of all documents before.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for place, uri in zip(batch["place"], batch["file"]):
+                store, path = fs.FileSystem.from_uri(uri)
+                with store.open_input_file(path) as file:
+                    n = struct.unpack("<IBI", file.read_at(9, file.size() - 9))[0]
+                    size = n * (DOCUMENT.itemsize + 12) + 8 + 9  # the documents, a frame's head, and the seek table
+                    tail = file.read_at(size, file.size() - size)
+                made = pd.DataFrame(np.frombuffer(tail, DOCUMENT, n))
+                made["frame_at"], made["frame_bytes"], content, made["checksum"] = np.array(seek_table(tail), np.int64).reshape(-1, 4).T
+                made["n_tokens"] = content // made["id_bytes"]
+                made["start"] = made["n_tokens"].cumsum() - made["n_tokens"]
+                yield made.assign(place=place, file=uri)
+
+    # A task for each file.
+    n_files = files.agg(F.coalesce(F.max("place") + 1, F.lit(1))).first()[0]
+    index = stored(files.repartitionById(n_files, "place").mapInPandas(read, INDEX), "token-index")
+    totals = index.groupBy("place").agg(F.sum("n_tokens").alias("in_file"))
+    before = totals.select("place", F.expr("sum(in_file) OVER (ORDER BY place) - in_file").alias("before"))
     return (
-        index.join(files.select("place", before.alias("before")), "place")
-        .withColumn("start", F.col("start") + F.col("before"))
-        .drop("before", "place")
+        index.join(before, "place")
+        .withColumns({"start": F.col("start") + F.col("before"), "doc_id": F.when(~F.col("nameless"), F.col("doc_id"))})
+        .drop("before", "place", "nameless")
     )
 
 

@@ -89,7 +89,7 @@ def test_token_counts_use_the_cache(docs, rows, empty, spark, tmp_path):
 
 def test_token_files_round_trip(docs, rows, empty, tmp_path):
     model = tokenizer("byte_bpe_50k.json")
-    index = token_files.write_token_files(docs, f"file://{tmp_path}/ids", model, end_id=2)
+    index = token_files.read_index(token_files.write_token_files(docs, f"file://{tmp_path}/ids", model, end_id=2))
     ids = token_files.read_ids(*(F.col(c) for c in ("file", "frame_at", "frame_bytes", "checksum", "id_bytes")))
     found = {r.doc_id: r for r in index.select("doc_id", "start", ids.alias("ids")).collect()}
     at = 0
@@ -99,7 +99,16 @@ def test_token_files_round_trip(docs, rows, empty, tmp_path):
         at += len(want)
     frames = [f for path in (tmp_path / "ids").iterdir() for f in token_files.seek_table(path.read_bytes())]
     assert len(frames) == len(rows)
-    assert token_files.write_token_files(empty, f"file://{tmp_path}/none", model, end_id=2).count() == 0
+    assert token_files.read_index(token_files.write_token_files(empty, f"file://{tmp_path}/none", model, end_id=2)).count() == 0
+
+
+def test_token_files_keep_large_and_missing_ids(spark, tmp_path):
+    large = (1 << 62) + 1
+    docs = spark.createDataFrame([(large, "a b", "s", "x"), (None, "a", "s", "x"), (large, None, "s", "x")], DOCS)
+    index = token_files.read_index(token_files.write_token_files(docs, f"file://{tmp_path}/ids", tokenizer("byte_bpe_50k.json"), end_id=2))
+    found = index.orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, large, large] and found[0].start == 0
+    assert sorted(r.n_tokens for r in found[1:]) == [1, 3]
 
 
 def _components(ids, linked):
