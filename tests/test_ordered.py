@@ -19,7 +19,7 @@ def test_buckets_never_fall_as_values_rise(spark):
 
 
 def test_curves_compute_their_scores_once(spark):
-    for curve in (M.roc_curve,):
+    for curve in (M.roc_curve, M.pr_curve):
         computed = spark.sparkContext.accumulator(0)
 
         @F.udf("double")
