@@ -92,3 +92,13 @@ def test_searches_cover_their_whole_space(spark, planted, monkeypatch, query, se
     with pytest.raises(Searched) as found:
         getattr(modeling, query)(spark, "unused")
     assert found.value.args == (settings, trees, folds)
+
+
+def test_rows_of_a_split_are_joined_once(spark, monkeypatch):
+    log = spark.createDataFrame([(1, "train"), (2, "test"), (3, "train"), (3, "test"), (4, "train")], "account_id long, split string")
+    monkeypatch.setattr(modeling, "model_rows", lambda *_: spark.range(6).withColumnRenamed("id", "account_id"))
+    monkeypatch.setattr(modeling.tables, "score_log", lambda *_: log)
+    rows = modeling.split_rows(spark, "made-up-input", "train")
+    assert sorted(r.account_id for r in rows.collect()) == [1, 4]
+    assert "Join" not in rows._jdf.queryExecution().toString()
+    assert modeling.split_rows(spark, "made-up-input", "train") is rows
