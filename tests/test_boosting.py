@@ -150,3 +150,27 @@ def test_changed_inputs_start_a_new_run(spark, tmp_path):
     assert before == store.fingerprint(spark, [str(tmp_path / "t")], 1) != store.fingerprint(spark, [str(tmp_path / "t")], 2)
     spark.range(4).write.mode("append").parquet(str(tmp_path / "t"))
     assert before != store.fingerprint(spark, [str(tmp_path / "t")], 1)
+
+
+def test_sums_by_code_equal_sums_by_feature():
+    rng, sizes = np.random.default_rng(3), (65, 2, 9, 1, 40, 2, 65, 3)
+    bins = np.stack([rng.integers(0, size, 500) for size in sizes])
+    layout = boosting._layout(sizes)
+    row = {"keys": np.arange(500).tobytes(), "labels": rng.integers(0, 2, 500, np.uint8).tobytes(), "folds": bytes(500), "codes": layout.codes(bins).tobytes()}
+    block = boosting.Block(row, sizes)
+    block.begin(boosting.Fit(boosting.BoostedSettings(), 9, 2.0), 0, rng.normal(size=500))
+    found = block.histograms(0)[:, 0]
+    assert len(layout.members) < len(sizes)
+    for f, size in enumerate(sizes):
+        for sums, weight in zip(found, (block.gradient, block.hessian, None)):
+            assert np.allclose(sums[layout.starts[f] : layout.starts[f + 1]], np.bincount(bins[f][block.drawn], weight, size))
+
+
+@pytest.mark.parametrize("size", [10_000, 600])
+def test_finished_models_keep_no_margins(rows, monkeypatch, size):
+    monkeypatch.setattr(boosting, "BLOCK", size)
+    fits = [(boosting.BoostedSettings(trees=2), fold) for fold in (1, 2)]
+    grown = boosting.Boosting(rows.withColumn("fold", F.col("account_id") % 3 + 1), FEATURES, "has_done_upselling", "account_id", fits, "fold")
+    grown.advance(2, {0: {2}, 1: {2}}, held_out_only=True)
+    assert grown.state.agg(F.max(F.length("margins"))).first()[0] < 100
+    assert sorted(grown.scores().groupBy("fit", "held_out").count().collect()) == [(0, True, 500), (1, True, 500)]
