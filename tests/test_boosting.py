@@ -174,3 +174,15 @@ def test_finished_models_keep_no_margins(rows, monkeypatch, size):
     grown.advance(2, {0: {2}, 1: {2}}, held_out_only=True)
     assert grown.state.agg(F.max(F.length("margins"))).first()[0] < 100
     assert sorted(grown.scores().groupBy("fit", "held_out").count().collect()) == [(0, True, 500), (1, True, 500)]
+
+
+def test_many_rows_stay_in_one_block_and_more_are_dealt_to_all_tasks(spark, monkeypatch):
+    rows = spark.range(150_000).selectExpr("id AS account_id", "CAST(id % 7 = 0 AS INT) AS has_done_upselling", "id % 10 AS x")
+
+    def blocks() -> int:
+        return boosting.Boosting(rows, ["x"], "has_done_upselling", "account_id", [(boosting.BoostedSettings(trees=1), 0)]).n_blocks
+
+    assert blocks() == 1
+    monkeypatch.setattr(boosting, "BLOCK", 100_000)
+    monkeypatch.setattr(boosting, "SHARE", 10_000)
+    assert blocks() == max(2, min(15, spark.sparkContext.defaultParallelism))
