@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propensia.operators.changes import merged_contracts
 from propensia.sources import tables
-from propensia.sources.schemas import CONTRACT_CHANGES, CONTRACTS
+from propensia.sources.schemas import ACCOUNT_USAGE, CONTRACT_CHANGES, CONTRACTS
 from propensia.streaming import changes as SC
 from propensia.streaming import usage as SU
 from tests.conftest import data_dir
@@ -84,3 +84,15 @@ def test_usage_stream_equals_batch_totals(spark):
     streamed = sorted(tuple(r) for r in SU.monthly_totals(parts).collect())
     batch = sorted(tuple(r) for r in SU.monthly_totals(SU.partials(feed.dropDuplicates(["record_id"]))).collect())
     assert streamed == batch
+
+
+def test_usage_stream_keeps_record_ids_on_disk(spark):
+    run = tempfile.mkdtemp(prefix="usage-state-")
+    months = [(i, i % 3, dt.date(2024, 4, 1), 0, 1.5, _t(i)) for i in (1, 2, 3, 4, 2)]  # made-up records, one delivered twice
+    spark.createDataFrame(months, ACCOUNT_USAGE).coalesce(1).write.parquet(f"{run}/landing/a")
+    before = {name: spark.conf.get(name, None) for name in SU.STATE_ON_DISK}
+    parts = SU.run_usage_stream(spark, f"{run}/landing", f"{run}/out", f"{run}/ckpt")
+    assert SU.monthly_totals(parts).first()["records"] == 4
+    with open(f"{run}/ckpt/offsets/0") as used:
+        assert "RocksDBStateStoreProvider" in used.read()
+    assert {name: spark.conf.get(name, None) for name in SU.STATE_ON_DISK} == before
